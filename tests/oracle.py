@@ -54,11 +54,20 @@ def _norm(v):
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns) -> list[tuple]:
-    pdf = pdf[list(columns)]
-    out = []
-    for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "tolist") and pd.isna(x)) else x) for x in rec))
+def duck_records(root: str, sql: str) -> list[dict]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        p = os.path.join(root, f"{t}.parquet")
+        if os.path.exists(p):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return [dict(zip(cols, row)) for row in cur.fetchall()]
+
+
+def rows_of(records: list[dict], columns) -> list[tuple]:
+    out = [tuple(_norm(rec[c]) for c in columns) for rec in records]
     return sorted(out, key=repr)
 
 
@@ -70,7 +79,7 @@ def spark_rows(df) -> list[tuple]:
 
 def assert_same(df, root: str, sql: str) -> None:
     got = spark_rows(df)
-    want = rows_of(duck(root, sql), df.columns)
+    want = rows_of(duck_records(root, sql), df.columns)
     assert len(got) == len(want), f"row count {len(got)} != oracle {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"first difference:\n spark  {g}\n oracle {w}"
