@@ -270,3 +270,16 @@ SELECT ciudad, latitud, longitud, timestamp_hora, fecha, hora, temperatura_c, hu
          AS failed
 FROM c WHERE c1 OR c2 OR c3 OR c4
 """
+MISSING_HOURS_SQL = """
+WITH pairs AS (SELECT DISTINCT ciudad, fecha FROM raw_weather
+               WHERE regexp_full_match(fecha, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(fecha, '%Y-%m-%d') IS NOT NULL),
+     hours AS (SELECT d.fecha, h.h FROM (SELECT DISTINCT fecha FROM pairs) d, range(0, 24) AS h(h)
+               WHERE timezone('Europe/Madrid', timezone('Europe/Madrid', strptime(d.fecha, '%Y-%m-%d') + to_hours(h.h)))
+                     = strptime(d.fecha, '%Y-%m-%d') + to_hours(h.h)),
+     present AS (SELECT DISTINCT ciudad, timestamp_hora FROM raw_weather)
+SELECT p.ciudad, p.fecha, count(*) AS n_missing, list_sort(list(h.h)) AS missing
+FROM pairs p JOIN hours h ON p.fecha = h.fecha
+WHERE NOT EXISTS (SELECT 1 FROM present x WHERE x.ciudad = p.ciudad
+                  AND x.timestamp_hora = p.fecha || 'T' || lpad(CAST(h.h AS VARCHAR), 2, '0') || ':00')
+GROUP BY p.ciudad, p.fecha
+"""

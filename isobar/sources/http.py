@@ -118,3 +118,13 @@ def fetch_responses(requests: DataFrame, transport=None, parallelism: int = 8) -
 def error_body(reason: str) -> str:
     """Body the API sends with an error status."""
     return json.dumps({"error": True, "reason": reason})
+
+
+def fetch_and_land(spark, requests: DataFrame, path: str, transport=None, parallelism: int = 8) -> DataFrame:
+    """Fetch every request once, land the responses as Parquet at ``path`` and return
+    them read back (with a stable ``resp_id``), so later steps never fetch again."""
+    fetched = fetch_responses(requests, transport, parallelism)
+    rid = F.xxhash64("city", "start_date", "end_date", "requested_at")
+    fetched.select(rid.alias("resp_id"), *RESPONSE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
+    schema = T.StructType([T.StructField("resp_id", T.LongType())] + RESPONSE_SCHEMA.fields)
+    return spark.read.schema(schema).parquet(path)

@@ -70,3 +70,16 @@ def test_sample_is_reproducible_and_covers_every_city(spark, sf01):
     assert a.exceptAll(r).count() == 0
     n = r.count()
     assert abs(a.count() - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + r.select("ciudad").distinct().count()
+
+
+def test_missing_hours_matches_reference_sql(spark, sf01):
+    assert_same(Q.missing_hours_report(spark, sf01), sf01, Q.MISSING_HOURS_SQL)
+
+
+def test_spring_forward_day_expects_23_hours(spark):
+    days = spark.createDataFrame([("2024-03-31",), ("2024-03-30",), ("2024-10-27",)], "fecha string")
+    got = {}
+    for r in Q.expected_local_hours(days).collect():
+        got.setdefault(r.fecha, []).append(r.h)
+    assert len(got["2024-03-31"]) == 23 and 2 not in got["2024-03-31"]
+    assert len(got["2024-03-30"]) == 24 and len(got["2024-10-27"]) == 24
