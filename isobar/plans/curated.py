@@ -20,7 +20,7 @@ from isobar.functions.timeops import local_date_text, local_hour_text, to_utc_da
 from isobar.operators.dedup import latest_per_key
 from isobar.operators.merge import assert_unique_keys, merge_actions as merge_actions_frame, upsert
 from isobar.plans.common import curate, curated, import_table, labelled, new_run, raw
-from isobar.sinks.tables import overwrite_partitions, read_table, replace_table, stage
+from isobar.sinks.tables import partition_filter, read_table, replace_table, rewrite_partitions, stage
 
 MAX_TOUCHED_DAYS = 100_000  # days are partitions; a source touching more is a full rebuild
 
@@ -61,13 +61,30 @@ def _touched_days(df: DataFrame) -> list[str]:
     return days
 
 
+def matching_partitions(spark: SparkSession, path: str, schema, source: DataFrame, days: list, keys=tuple(W.KEY)) -> list:
+    """Partitions of the table at ``path`` to rewrite for ``source``: its own days plus any
+    other day holding one of its keys (a row whose ``fecha`` disagrees with its hour).
+
+    The search outside ``days`` reads only key columns and carries the source's hour
+    range as a pushed-down filter, so Parquet statistics skip unrelated row groups.
+    """
+    lo, hi = source.agg(F.min(W.HOUR), F.max(W.HOUR)).first()
+    if lo is None:
+        return list(days)
+    others = read_table(spark, path, schema).where(
+        F.col(W.HOUR).between(lo, hi) & ~F.coalesce(partition_filter(W.DAY, days), F.lit(False))
+    ).select(*keys, W.DAY)
+    stray = others.join(source.select(*keys), list(keys), "left_semi").select(W.DAY).distinct().collect()
+    return list(days) + [r[0] for r in stray]
+
+
 def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys=tuple(W.KEY)) -> int:
     """Merge ``source`` (one row per key, curated columns) into the table at ``path``.
 
-    Checks source keys are unique, reads only the target days the source touches,
-    stages the merged days, then overwrites exactly those partitions. Every other day's
-    files stay untouched; rerunning the same merge gives the same table.
-    Returns the number of rows written into the touched days.
+    Checks source keys are unique, reads only the target days the source touches (its
+    own days and any day already holding one of its keys), stages the merged rows,
+    then rewrites exactly those partitions. Every other day's files stay untouched;
+    rerunning the same merge gives the same table. Returns the rows written.
     """
     assert_unique_keys(source, keys)
     staged_source_path = stage(source, path + "__source", W.DAY)
@@ -75,10 +92,11 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys=tuple(W
     days = _touched_days(src)
     if not days:
         return 0
-    target_days = read_table(spark, path, W.CURATED_SCHEMA).where(F.col(W.DAY).isin(days))
+    touched = matching_partitions(spark, path, W.CURATED_SCHEMA, src, days, keys)
+    target_days = read_table(spark, path, W.CURATED_SCHEMA).where(partition_filter(W.DAY, touched))
     merged = upsert(target_days, src, list(keys))
     staged = read_table(spark, stage(merged, path, W.DAY), W.CURATED_SCHEMA)
-    overwrite_partitions(staged, path, W.DAY)
+    rewrite_partitions(spark, staged, path, W.DAY, touched, W.CURATED_SCHEMA)
     return staged.count()
 
 

@@ -111,3 +111,41 @@ def write_quarantine(df: DataFrame, path: str, partition_by: str | None = None)
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
+
+
+# Characters Spark escapes (as %XX) in partition folder names.
+_PATH_ESCAPES = set('"#%\'*/:=?\\\x7f{[]^')
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_folder(path: str, column: str, value) -> str:
+    """The folder Spark writes partition ``column=value`` of the table at ``path`` to."""
+    if value is None:
+        text = NULL_PARTITION
+    else:
+        text = "".join(f"%{ord(c):02X}" if c in _PATH_ESCAPES or ord(c) < 0x20 else c for c in str(value))
+    return f"{path.rstrip('/')}/{column}={text}"
+
+
+def partition_filter(column: str, values) -> Column:
+    """Rows whose partition value is one of ``values`` (None selects the NULL partition)."""
+    vals = [v for v in values if v is not None]
+    cond = F.col(column).isin(vals) if vals else F.lit(False)
+    if any(v is None for v in values):
+        cond = cond | F.col(column).isNull()
+    return cond
+
+
+def rewrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_by: str, touched, schema: T.StructType) -> None:
+    """Make the ``touched`` partitions of the table hold exactly ``df``'s rows.
+
+    Partitions present in ``df`` are replaced by dynamic overwrite; touched partitions
+    left without rows are emptied by overwriting their folder with an empty dataset.
+    Untouched partitions keep their files.
+    """
+    present = {r[0] for r in df.select(partition_by).distinct().collect()}
+    if present:
+        overwrite_partitions(df, path, partition_by)
+    empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != partition_by]))
+    for value in set(touched) - present:
+        empty.write.mode("overwrite").parquet(partition_folder(path, partition_by, value))

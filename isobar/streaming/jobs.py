@@ -4,6 +4,7 @@ the sink's final content."""
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -109,20 +110,29 @@ def upsert_batch_guarded(spark: SparkSession, batch: DataFrame, path: str, schem
 
     The batch is first reduced to its newest row per key, then merged with the
     table's touched partitions only (a ``row_number`` over target and batch, target
-    first on equal stamps), staged, and written back with dynamic partition
-    overwrite. Re-applying the same batch leaves the table unchanged.
+    first on equal stamps), staged, and written back partition by partition.
+    Re-applying the same batch leaves the table unchanged.
     """
+    from isobar.plans.curated import matching_partitions
+    from isobar.sinks.tables import partition_filter, rewrite_partitions
+
     staged_batch = read_table(spark, stage(latest_per_key(batch, W.KEY, W.VERSION), path + "__batch", part), schema)
     days = [r[0] for r in staged_batch.select(part).distinct().collect()]
     if not days:
         return
     try:
-        target = read_table(spark, path, schema).where(F.col(part).isin(days))
-    except Exception:
+        existing = read_table(spark, path, schema)
+    except AnalysisException:  # first batch: the table does not exist yet
+        existing = None
+    if existing is None:
+        touched = days
         target = spark.createDataFrame([], schema)
+    else:
+        touched = matching_partitions(spark, path, schema, staged_batch, days) if part == W.DAY else days
+        target = existing.where(partition_filter(part, touched))
     merged = guarded_upsert(target, staged_batch, W.KEY, W.VERSION)
     staged = read_table(spark, stage(merged, path, part), schema)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part).parquet(path)
+    rewrite_partitions(spark, staged, path, part, touched, schema)
 
 
 STATE_SCHEMA = T.StructType(LATEST_SCHEMA.fields + [T.StructField("key_day", T.StringType())])
