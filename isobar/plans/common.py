@@ -51,8 +51,10 @@ def curate(readings: DataFrame, as_of) -> DataFrame:
 
 def import_table(spark: SparkSession, df: DataFrame, folder: str, name: str, schema, partition_by: str) -> str:
     """Copy an existing table into a partitioned Parquet folder the job then maintains."""
+    from isobar.sinks.tables import balanced
+
     path = f"{folder}/{name}"
-    df.write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    balanced(df, partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
     return path
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from isobar import weather as W
 from isobar.functions.timeops import local_date_text, local_hour_instant, parse_stamp, to_utc_datetime
 from isobar.operators.dedup import latest_per_key
-from isobar.plans.common import curated, new_run, raw
-from isobar.sinks.tables import read_table, replace_table, stage
+from isobar.plans.common import curated, import_table, new_run, raw
+from isobar.sinks.tables import balanced, overwrite_partitions, read_table, replace_table, stage
 
 LEAD_BUCKETS = [(0, "after"), (6, "0-6"), (12, "6-12"), (24, "12-24"), (48, "24-48")]
 
@@ -36,7 +36,7 @@ def forecast_version_scd(spark: SparkSession, root: str) -> DataFrame:
     folder = new_run(spark, "forecast_version_scd")
     path = f"{folder}/reading_versions"
     schema_cols = [*W.RAW_COLUMNS, "valid_to", "version_no", "is_current"]
-    version_intervals(raw(spark, root)).write.mode("overwrite").partitionBy(W.DAY).parquet(path)
+    balanced(version_intervals(raw(spark, root)), W.DAY).write.mode("overwrite").partitionBy(W.DAY).parquet(path)
     return spark.read.parquet(path).select(*schema_cols)
 
 
@@ -111,8 +111,7 @@ def raw_compact_dedup(spark: SparkSession, root: str) -> DataFrame:
     leaves the old table, or the complete new copy to finish the swap from.
     """
     folder = new_run(spark, "raw_compact_dedup")
-    path = f"{folder}/raw_weather"
-    raw(spark, root).write.partitionBy(W.DAY).parquet(path)
+    path = import_table(spark, raw(spark, root), folder, "raw_weather", W.RAW_SCHEMA, W.DAY)
     compact = read_table(spark, path, W.RAW_SCHEMA).dropDuplicates()
     replace_table(spark, compact, path, W.RAW_SCHEMA, W.DAY)
     return read_table(spark, path, W.RAW_SCHEMA)
@@ -126,12 +125,11 @@ def raw_purge_superseded(spark: SparkSession, root: str, as_of=W.SAMPLE_CLOCK, k
 
     horizon = (to_utc_datetime(as_of).astimezone(ZoneInfo(W.TIMEZONE)).date() - timedelta(days=keep_days)).isoformat()
     folder = new_run(spark, "raw_purge_superseded")
-    path = f"{folder}/raw_weather"
-    raw(spark, root).write.partitionBy(W.DAY).parquet(path)
+    path = import_table(spark, raw(spark, root), folder, "raw_weather", W.RAW_SCHEMA, W.DAY)
     old = read_table(spark, path, W.RAW_SCHEMA).where(F.col(W.DAY) < F.lit(horizon))
     kept = latest_per_key(old, W.KEY, W.VERSION)
     staged = read_table(spark, stage(kept, path, W.DAY), W.RAW_SCHEMA)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(W.DAY).parquet(path)
+    overwrite_partitions(staged, path, W.DAY)
     return read_table(spark, path, W.RAW_SCHEMA)
 
 
@@ -156,7 +154,7 @@ def curated_export_json(spark: SparkSession, root: str) -> DataFrame:
     """Export the curated table as API-shaped JSON documents, JSON Lines partitioned by day."""
     folder = new_run(spark, "curated_export_json")
     path = f"{folder}/curated_export"
-    pack_payloads(curated(spark, root)).write.mode("overwrite").partitionBy("fecha").json(path)
+    balanced(pack_payloads(curated(spark, root)), "fecha").write.mode("overwrite").partitionBy("fecha").json(path)
     schema = "ciudad string, n_hours bigint, payload string, fecha string"
     return spark.read.schema(schema).json(path).select("ciudad", "fecha", "n_hours", "payload")
 

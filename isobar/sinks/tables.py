@@ -45,9 +45,16 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
+def balanced(df: DataFrame, partition_by: str | None) -> DataFrame:
+    """Shuffle rows by the partition column with AQE's ``rebalance``: small days are
+    coalesced into one file, a large or skewed day is split across tasks, so a
+    partitioned write produces neither thousands of tiny files nor one giant task."""
+    return df.hint("rebalance", partition_by) if partition_by else df.hint("rebalance")
+
+
 def append(df: DataFrame, path: str, partition_by: str | None) -> None:
     """Append rows; existing rows stay, so repeated appends repeat rows."""
-    w = df.write.mode("append")
+    w = balanced(df, partition_by).write.mode("append")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
@@ -56,7 +63,7 @@ def append(df: DataFrame, path: str, partition_by: str | None) -> None:
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Replace only the partitions present in ``df``; all other partitions stay as they are."""
     (
-        df.write.mode("overwrite")
+        balanced(df, partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by)
         .parquet(path)
@@ -70,7 +77,7 @@ def stage(df: DataFrame, path: str, partition_by: str | None = None) -> str:
     ``df``) and survives executor loss, unlike ``localCheckpoint``.
     """
     staged = f"{path.rstrip('/')}__staged-{uuid.uuid4().hex[:12]}"
-    w = df.write.mode("overwrite")
+    w = balanced(df, partition_by).write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(staged)
@@ -93,7 +100,7 @@ def replace_table(
     staged_path = stage(df, path, partition_by)
     staged = read_table(spark, staged_path, schema)
     n = staged.count()
-    w = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    w = balanced(staged, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)

@@ -10,6 +10,15 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed to the shared folder)
+    rather than in executor memory: dedup and open windows grow with the data."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def table_pattern(root: str, name: str) -> str:
     """Path pattern of a table stored as ``<root>/<name>.parquet`` (file or folder).
 
@@ -19,6 +28,7 @@ def table_pattern(root: str, name: str) -> str:
 
 
 def read_stream(spark: SparkSession, pattern: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    use_rocksdb_state(spark)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

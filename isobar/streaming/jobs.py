@@ -16,7 +16,7 @@ from isobar.functions.timeops import parse_stamp
 from isobar.operators.dedup import latest_per_key
 from isobar.operators.islands import gap_sessions
 from isobar.operators.merge import guarded_upsert
-from isobar.plans.common import curated, new_run
+from isobar.plans.common import curated, import_table, new_run
 from isobar.sinks.tables import read_table, stage
 from isobar.sources import responses as R
 from isobar.sources.http import RESPONSE_SCHEMA
@@ -179,8 +179,7 @@ def curated_upsert_stream(spark: SparkSession, raw_stream: DataFrame, curated_pa
 
 def stream_curated_upsert(spark: SparkSession, root: str) -> DataFrame:
     folder = new_run(spark, "stream_curated_upsert")
-    path = f"{folder}/curated_weather"
-    curated(spark, root).write.partitionBy(W.DAY).parquet(path)
+    path = import_table(spark, curated(spark, root), folder, "curated_weather", W.CURATED_SCHEMA, W.DAY)
     src = read_stream(spark, table_pattern(root, "raw_weather"), W.RAW_SCHEMA)
     run_available(curated_upsert_stream(spark, src, path, f"{folder}/checkpoint"))
     return read_table(spark, path, W.CURATED_SCHEMA)
