@@ -112,6 +112,47 @@ def pairs_within(points: DataFrame, limit_km: float) -> DataFrame:
     return cand.select("city_a", "city_b", dist.alias("distance_km")).where(F.col("distance_km") <= limit_km)
 
 
+def link_edges(points: DataFrame, limit_km: float) -> DataFrame:
+    """Edges (``src``, ``dst``) whose connected components equal those of "within
+    ``limit_km``", without comparing places that share a cell.
+
+    Cells have edge ``limit_km / sqrt(3)``, so any two places in one cell are within the
+    limit (to about 1e-6 km: an arc exceeds its chord by chord^3 / 24 R^2). Each place
+    is linked to its cell's smallest name (one edge per place, however dense the
+    cell); places in different cells up to two cells apart are compared by distance.
+    """
+    size = float(limit_km) / 3**0.5 * (1 - 1e-9)
+    x, y, z = _unit_xyz(F.col("lat"), F.col("lon"))
+    cells = points.select(
+        "city", "lat", "lon",
+        F.floor(x / size).alias("cx"), F.floor(y / size).alias("cy"), F.floor(z / size).alias("cz"),
+    )
+    rep = cells.groupBy("cx", "cy", "cz").agg(F.min("city").alias("rep"))
+    same_cell = cells.join(rep, ["cx", "cy", "cz"]).where(F.col("city") != F.col("rep")).select(
+        F.col("city").alias("src"), F.col("rep").alias("dst")
+    )
+    reach = range(-2, 3)
+    offsets = F.array(
+        *[F.array(F.lit(a), F.lit(b), F.lit(c)) for a, b, c in itertools.product(reach, repeat=3) if (a, b, c) != (0, 0, 0)]
+    )
+    left = cells.select(
+        F.col("city").alias("src"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"),
+        F.explode(offsets).alias("o"), "cx", "cy", "cz",
+    ).select(
+        "src", "lat_a", "lon_a",
+        (F.col("cx") + F.col("o")[0]).alias("cx"), (F.col("cy") + F.col("o")[1]).alias("cy"),
+        (F.col("cz") + F.col("o")[2]).alias("cz"),
+    )
+    right = cells.select(F.col("city").alias("dst"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"), "cx", "cy", "cz")
+    cross = (
+        left.join(right, ["cx", "cy", "cz"])
+        .where(F.col("src") < F.col("dst"))
+        .where(haversine_km(F.col("lat_a"), F.col("lon_a"), F.col("lat_b"), F.col("lon_b")) <= limit_km)
+        .select("src", "dst")
+    )
+    return same_cell.unionByName(cross)
+
+
 def valid_points(spark: SparkSession, root: str) -> DataFrame:
     loc = table(spark, root, "locations")
     return loc.where(valid_coordinates(F.col("lat"), F.col("lon"))).select("city", "lat", "lon")
@@ -129,7 +170,7 @@ def location_proximity_clusters(spark: SparkSession, root: str, link_km: float =
     """
     folder = new_run(spark, "location_proximity_clusters")
     pts = valid_points(spark, root)
-    edges = pairs_within(pts, link_km).select(F.col("city_a").alias("src"), F.col("city_b").alias("dst"))
+    edges = link_edges(pts, link_km)
     labels = connected_components(spark, pts.select(F.col("city").alias("id")), edges, folder)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(

@@ -75,3 +75,25 @@ def test_components_follow_long_chains(spark, tmp_folder):
     )
     labels = connected_components(spark, nodes, edges, tmp_folder)
     assert {r.label for r in labels.collect()} == {"n0000"}
+
+
+def test_link_edges_give_the_same_components_as_all_pairs(spark, tmp_folder):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from isobar.operators.components import connected_components
+
+    rnd = random.Random(4)
+    # Made-up places: a dense blob, a chain and scattered points.
+    pts = [(f"b{i:03d}", 40.0 + rnd.random() * 0.05, -3.0 + rnd.random() * 0.05) for i in range(60)]
+    pts += [(f"c{i:03d}", 41.0 + 0.08 * i, 2.0) for i in range(15)]
+    pts += [(f"s{i:03d}", rnd.uniform(-80, 80), rnd.uniform(-179, 179)) for i in range(40)]
+    df = spark.createDataFrame(pts, "city string, lat double, lon double")
+    nodes = df.select(F.col("city").alias("id"))
+    a = connected_components(spark, nodes, L.link_edges(df, 10.0), f"{tmp_folder}/a")
+    b = connected_components(
+        spark, nodes, L.pairs_within(df, 10.0).select(F.col("city_a").alias("src"), F.col("city_b").alias("dst")),
+        f"{tmp_folder}/b",
+    )
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
