@@ -72,47 +72,53 @@ class UrllibTransport:
             return None, None, f"{type(exc).__name__}: {exc}"
 
 
-def _fetch_partition(transport):
+def _fetch_partition(transport, in_flight: int):
+    def one(session, rec: dict) -> dict:
+        params = {k: rec[k] for k in REQUEST_PARAMS}
+        sent = pd.Timestamp.now(tz="UTC")
+        try:
+            status, body, error = session.get(params)
+        except Exception as exc:  # a transport bug must not fail the other requests
+            status, body, error = None, None, f"{type(exc).__name__}: {exc}"
+        return {
+            "city": rec["city"],
+            "lat": rec["latitude"],
+            "lon": rec["longitude"],
+            "start_date": rec["start_date"],
+            "end_date": rec["end_date"],
+            "timezone": rec["timezone"],
+            "requested_at": sent,
+            "http_status": status,
+            "error": error,
+            "body": body,
+        }
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from concurrent.futures import ThreadPoolExecutor
+
         session = transport.open()
         try:
-            for pdf in batches:
-                out = []
-                for rec in pdf.to_dict("records"):
-                    params = {k: rec[k] for k in REQUEST_PARAMS}
-                    sent = pd.Timestamp.now(tz="UTC")
-                    try:
-                        status, body, error = session.get(params)
-                    except Exception as exc:  # a transport bug must not fail the other requests
-                        status, body, error = None, None, f"{type(exc).__name__}: {exc}"
-                    out.append(
-                        {
-                            "city": rec["city"],
-                            "lat": rec["latitude"],
-                            "lon": rec["longitude"],
-                            "start_date": rec["start_date"],
-                            "end_date": rec["end_date"],
-                            "timezone": rec["timezone"],
-                            "requested_at": sent,
-                            "http_status": status,
-                            "error": error,
-                            "body": body,
-                        }
-                    )
-                frame = pd.DataFrame(out, columns=[f.name for f in RESPONSE_SCHEMA.fields])
-                frame["http_status"] = frame["http_status"].astype("Int32")
-                yield frame
+            with ThreadPoolExecutor(max_workers=max(1, in_flight)) as pool:
+                for pdf in batches:
+                    out = list(pool.map(lambda rec: one(session, rec), pdf.to_dict("records")))
+                    frame = pd.DataFrame(out, columns=[f.name for f in RESPONSE_SCHEMA.fields])
+                    frame["http_status"] = frame["http_status"].astype("Int32")
+                    yield frame
         finally:
             session.close()
 
     return run
 
 
-def fetch_responses(requests: DataFrame, transport=None, parallelism: int = 8) -> DataFrame:
-    """One response row per request row, fetched on executors, failures isolated."""
+def fetch_responses(requests: DataFrame, transport=None, parallelism: int = 8, in_flight: int = 4) -> DataFrame:
+    """One response row per request row, fetched on executors, failures isolated.
+
+    At most ``parallelism * in_flight`` requests are open at once: ``parallelism`` tasks,
+    each overlapping ``in_flight`` blocking calls on its own transport session.
+    """
     transport = transport or UrllibTransport()
     reqs = requests.repartition(parallelism)
-    return reqs.mapInPandas(_fetch_partition(transport), RESPONSE_SCHEMA)
+    return reqs.mapInPandas(_fetch_partition(transport, in_flight), RESPONSE_SCHEMA)
 
 
 def error_body(reason: str) -> str:
@@ -120,10 +126,10 @@ def error_body(reason: str) -> str:
     return json.dumps({"error": True, "reason": reason})
 
 
-def fetch_and_land(spark, requests: DataFrame, path: str, transport=None, parallelism: int = 8) -> DataFrame:
+def fetch_and_land(spark, requests: DataFrame, path: str, transport=None, parallelism: int = 8, in_flight: int = 4) -> DataFrame:
     """Fetch every request once, land the responses as Parquet at ``path`` and return
     them read back (with a stable ``resp_id``), so later steps never fetch again."""
-    fetched = fetch_responses(requests, transport, parallelism)
+    fetched = fetch_responses(requests, transport, parallelism, in_flight)
     rid = F.xxhash64("city", "start_date", "end_date", "requested_at")
     fetched.select(rid.alias("resp_id"), *RESPONSE_SCHEMA.fieldNames()).write.mode("overwrite").parquet(path)
     schema = T.StructType([T.StructField("resp_id", T.LongType())] + RESPONSE_SCHEMA.fields)

@@ -78,7 +78,10 @@ def test_payload_to_long_matches_python(spark, sf01):
                     v = None
                 want.append((r["resp_id"], pos, ts, name, col, v))
     got = [tuple(x) for x in I.payload_to_long(spark, sf01).collect()]
-    key = lambda t: (t[0], t[1], t[3])
+
+    def key(t):
+        return (t[0], t[1], t[3])
+
     assert sorted(got, key=key) == sorted(want, key=key)
 
 
