@@ -10,7 +10,7 @@ from isobar import weather as W
 from isobar.functions.timeops import local_date_text, local_hour_instant, parse_stamp, to_utc_datetime
 from isobar.operators.dedup import latest_per_key
 from isobar.plans.common import curated, import_table, new_run, raw
-from isobar.sinks.tables import balanced, overwrite_partitions, read_table, replace_table, stage
+from isobar.sinks.tables import balanced, overwrite_partitions, read_table, stage
 
 LEAD_BUCKETS = [(0, "after"), (6, "0-6"), (12, "6-12"), (24, "12-24"), (48, "24-48")]
 
@@ -107,13 +107,15 @@ def reading_anomaly_scores(spark: SparkSession, root: str, min_n: int = 5, z_lim
 def raw_compact_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the raw table with each distinct row once (every distinct version stays).
 
-    The compacted rows are staged in full before the table is replaced, so a stop
-    leaves the old table, or the complete new copy to finish the swap from.
+    The compacted rows are staged in full before any day is replaced.
     """
     folder = new_run(spark, "raw_compact_dedup")
     path = import_table(spark, raw(spark, root), folder, "raw_weather", W.RAW_SCHEMA, W.DAY)
     compact = read_table(spark, path, W.RAW_SCHEMA).dropDuplicates()
-    replace_table(spark, compact, path, W.RAW_SCHEMA, W.DAY)
+    staged = read_table(spark, stage(compact, path, W.DAY), W.RAW_SCHEMA)
+    # Compaction never empties a day, so every day is replaced by dynamic overwrite: a
+    # stop leaves each day either old (with duplicates) or compacted, both readable.
+    overwrite_partitions(staged, path, W.DAY)
     return read_table(spark, path, W.RAW_SCHEMA)
 
 

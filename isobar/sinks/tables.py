@@ -16,6 +16,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -84,6 +85,15 @@ def stage(df: DataFrame, path: str, partition_by: str | None = None) -> str:
     return staged
 
 
+def existing_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_by: str) -> list:
+    """Partition values currently holding rows in the table at ``path`` (none if absent)."""
+    try:
+        current = read_table(spark, path, schema)
+    except AnalysisException:
+        return []
+    return [r[0] for r in current.select(partition_by).distinct().collect()]
+
+
 def replace_table(
     spark: SparkSession,
     df: DataFrame,
@@ -93,17 +103,25 @@ def replace_table(
 ) -> int:
     """Replace a table's rows (and schema) with ``df``; returns the new row count.
 
-    The new rows are built and written to a staged copy first; the old table is only
-    overwritten from that copy afterwards (a static overwrite: partitions absent from
-    the new rows disappear). An empty result leaves an empty, readable table.
+    The new rows are built and written to a staged copy first, so nothing old is
+    dropped before they exist. A partitioned table then flips partition by partition:
+    days in the new rows are replaced by dynamic overwrite, days absent from them are
+    emptied. At every moment each day holds either its old or its new rows, and a
+    rerun after a stop converges to the same table. An empty result leaves an empty,
+    readable table.
     """
     staged_path = stage(df, path, partition_by)
     staged = read_table(spark, staged_path, schema)
     n = staged.count()
-    w = balanced(staged, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
+        touched = set(existing_partitions(spark, path, schema, partition_by))
+        touched |= {r[0] for r in staged.select(partition_by).distinct().collect()}
+        if touched:
+            rewrite_partitions(spark, staged, path, partition_by, touched, schema)
+        else:
+            spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    else:
+        balanced(staged, None).write.mode("overwrite").parquet(path)
     return n
 
 

@@ -86,3 +86,17 @@ def test_day_replace_empties_a_day_without_raw_rows(spark, sf001, tmp_folder):
     t = read_table(spark, path, W.CURATED_SCHEMA)
     assert t.where(F.col("fecha") == "2024-03-25").count() == 0
     assert t.count() == curated(spark, sf001).where(F.col("fecha") != "2024-03-25").count()
+
+
+def test_rebuild_over_an_existing_table_drops_earlier_days(spark, sf001, tmp_folder):
+    from isobar.plans.common import curated, raw
+
+    path = os.path.join(tmp_folder, "cur")
+    curated(spark, sf001).write.partitionBy("fecha").parquet(path)
+    n = C.rebuild_table(spark, raw(spark, sf001), path)
+    t = read_table(spark, path, W.CURATED_SCHEMA)
+    assert t.count() == n > 0
+    assert {r.fecha for r in t.select("fecha").distinct().collect()} == {"2024-03-31"}
+    # a rerun converges to the same rows
+    C.rebuild_table(spark, raw(spark, sf001), path)
+    assert sorted(map(repr, read_table(spark, path, W.CURATED_SCHEMA).collect())) == sorted(map(repr, t.collect()))
