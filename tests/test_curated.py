@@ -97,6 +97,7 @@ def test_rebuild_over_an_existing_table_drops_earlier_days(spark, sf001, tmp_fol
     t = read_table(spark, path, W.CURATED_SCHEMA)
     assert t.count() == n > 0
     assert {r.fecha for r in t.select("fecha").distinct().collect()} == {"2024-03-31"}
+    first = sorted(map(repr, t.collect()))
     # a rerun converges to the same rows
     C.rebuild_table(spark, raw(spark, sf001), path)
-    assert sorted(map(repr, read_table(spark, path, W.CURATED_SCHEMA).collect())) == sorted(map(repr, t.collect()))
+    assert sorted(map(repr, read_table(spark, path, W.CURATED_SCHEMA).collect())) == first
