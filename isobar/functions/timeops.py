@@ -150,3 +150,39 @@ def elapsed_struct(ts: Column, now: Column) -> Column:
         iso_utc_text(now).alias("ahora_utc"),
         *[v.alias(k) for k, v in parts.items()],
     )
+
+
+def cast_text_date(text: Column, strict: bool = True) -> Column:
+    """ISO ``yyyy-MM-dd`` text to a date: strict raises on malformed text, lenient gives NULL."""
+    return text.cast("date") if strict else text.try_cast("date")
+
+
+def assume_utc(col: Column, data_type) -> Column:
+    """An instant from a timestamp column: wall-clock ``TIMESTAMP_NTZ`` values are taken as
+    UTC (the cast reads them in the session zone, which the jobs set to UTC),
+    ``TIMESTAMP`` values keep their instant (dispatch on the column's type)."""
+    from pyspark.sql import types as T
+
+    if isinstance(data_type, T.TimestampNTZType):
+        return col.cast("timestamp")
+    if isinstance(data_type, T.TimestampType):
+        return col
+    raise TypeError(f"not a timestamp type: {data_type}")
+
+
+def elapsed_since(df, column: str, as_of=None, default: str = "1970-01-01 00:00:00") -> Column:
+    """The elapsed-time record of ``df[column]`` at clock ``as_of`` for every row.
+
+    Text is parsed as a trigger date (``Y-M-D`` or ``Y-M-D h:m:s``, UTC; NULL stands for
+    the ``default``), ``TIMESTAMP_NTZ`` is taken as UTC and ``TIMESTAMP`` is used as is.
+    Unreadable text gives a NULL record.
+    """
+    from pyspark.sql import types as T
+
+    dtype = df.schema[column].dataType
+    c = F.col(column)
+    if isinstance(dtype, T.StringType):
+        ts = parse_trigger_date(F.coalesce(c, F.lit(default)))
+    else:
+        ts = assume_utc(c, dtype)
+    return F.when(ts.isNotNull(), elapsed_struct(ts, clock(as_of)))

@@ -88,3 +88,33 @@ def test_trigger_jobs_run(spark, sf01):
 @pytest.mark.parametrize("job,sql", [(E.row_age, E.ROW_AGE_SQL), (E.freshness_per_city, E.FRESHNESS_PER_CITY_SQL)])
 def test_stamp_age_jobs_match_reference_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01), sf01, sql)
+
+
+def test_elapsed_since_accepts_text_and_both_timestamp_kinds(spark):
+    from datetime import datetime
+
+    from isobar.functions.timeops import elapsed_since
+
+    # Made-up inputs: the same instant as text, as wall clock and as an instant.
+    df = spark.createDataFrame(
+        [("2024-01-15 11:00:00", datetime(2024, 1, 15, 11, 0, 0))],
+        "s string, ntz timestamp_ntz",
+    ).withColumn("ts", F.col("ntz").cast("timestamp"))
+    out = df.select(
+        elapsed_since(df, "s", AS_OF).alias("a"),
+        elapsed_since(df, "ntz", AS_OF).alias("b"),
+        elapsed_since(df, "ts", AS_OF).alias("c"),
+    ).first()
+    for rec in (out.a, out.b, out.c):
+        assert (rec.dias, rec.horas, rec.minutos, rec.segundos) == (0, 1, 0, 0)
+        assert rec.diff_date == "2024-01-15T11:00:00+00:00" and rec.ahora_utc == "2024-01-15T12:00:00+00:00"
+
+
+def test_cast_text_date_strict_and_lenient(spark):
+    from isobar.functions.timeops import cast_text_date
+
+    df = spark.createDataFrame([("2024-03-31",), ("31/03/2024",)], "d string")
+    lenient = [r[0] for r in df.select(cast_text_date(F.col("d"), strict=False)).collect()]
+    assert str(lenient[0]) == "2024-03-31" and lenient[1] is None
+    with pytest.raises(Exception):
+        df.select(cast_text_date(F.col("d"))).collect()
