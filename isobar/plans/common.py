@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from isobar import weather as W
 from isobar.functions.bands import temperature_band
 from isobar.functions.timeops import clock
 from isobar.operators.dedup import latest_per_key
 from isobar.session import configure, load_table, run_folder
-from isobar.sinks.tables import read_table, stage
 
 
 def raw(spark: SparkSession, root: str) -> DataFrame:
@@ -26,6 +24,7 @@ def curated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Any table of the tables folder, as stored."""
     configure(spark)
     return load_table(spark, root, name)
 
@@ -59,19 +58,6 @@ def import_table(spark: SparkSession, df: DataFrame, folder: str, name: str, sch
 
 
 def new_run(spark: SparkSession, job: str) -> str:
+    """A fresh working folder for one run of ``job`` under the shared root."""
     configure(spark)
     return run_folder(spark, job)
-
-
-__all__ = [
-    "raw",
-    "curated",
-    "table",
-    "labelled",
-    "curate",
-    "import_table",
-    "new_run",
-    "read_table",
-    "stage",
-    "F",
-]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isobar import weather as W
-from isobar.functions.timeops import local_date_text, local_hour_instant, parse_stamp, to_utc_datetime
+from isobar.functions.timeops import local_hour_instant, parse_stamp, to_utc_datetime
 from isobar.operators.dedup import latest_per_key
 from isobar.plans.common import curated, import_table, new_run, raw
 from isobar.sinks.tables import balanced, overwrite_partitions, read_table, stage

@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from isobar.plans import quality as Q
 from tests.oracle import assert_same, duck
