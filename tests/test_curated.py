@@ -101,3 +101,28 @@ def test_rebuild_over_an_existing_table_drops_earlier_days(spark, sf001, tmp_fol
     # a rerun converges to the same rows
     C.rebuild_table(spark, raw(spark, sf001), path)
     assert sorted(map(repr, read_table(spark, path, W.CURATED_SCHEMA).collect())) == first
+
+
+def test_upsert_into_empty_table_equals_rebuild(spark, sf001, tmp_folder):
+    from isobar.plans.common import raw
+
+    rows = C.build_rebuild_rows(raw(spark, sf001))
+    empty = os.path.join(tmp_folder, "empty")
+    spark.createDataFrame([], W.CURATED_SCHEMA).write.partitionBy("fecha").parquet(empty)
+    C.upsert_table(spark, rows, empty)
+    rebuilt = os.path.join(tmp_folder, "rebuilt")
+    C.rebuild_table(spark, raw(spark, sf001), rebuilt)
+    a = read_table(spark, empty, W.CURATED_SCHEMA)
+    b = read_table(spark, rebuilt, W.CURATED_SCHEMA)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("parts,seed", [(1, 0), (7, 1), (13, 2)])
+def test_newest_version_ignores_order_and_partitioning(spark, sf001, parts, seed):
+    from isobar.operators.dedup import latest_per_key
+    from isobar.plans.common import raw
+
+    r = raw(spark, sf001)
+    base = latest_per_key(r, W.KEY, W.VERSION)
+    shuffled = latest_per_key(r.orderBy(F.rand(seed)).repartition(parts), W.KEY, W.VERSION)
+    assert base.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(base).count() == 0
