@@ -118,3 +118,63 @@ def test_cast_text_date_strict_and_lenient(spark):
     assert str(lenient[0]) == "2024-03-31" and lenient[1] is None
     with pytest.raises(Exception):
         df.select(cast_text_date(F.col("d"))).collect()
+
+
+def _python_trigger(params):
+    """The trigger-date rules written out in plain Python."""
+    import json
+    import re
+
+    if params is None:
+        return "default", E.DEFAULT_DIFF_DATE
+    try:
+        doc = json.loads(params)
+    except ValueError:
+        return "bad_type", None
+    if not isinstance(doc, dict):
+        return "bad_type", None
+    if doc.get("diff_date") is None:
+        return "default", E.DEFAULT_DIFF_DATE
+    if isinstance(doc["diff_date"], str):
+        return "param", doc["diff_date"]
+    return "bad_type", None
+
+
+def _python_parse(raw):
+    import re
+
+    if raw is None:
+        return None
+    m = re.fullmatch(r"(\d{4})-(\d{1,2})-(\d{1,2})(?: +(\d{1,2}):(\d{1,2}):(\d{1,2}))?", raw)
+    if not m or m.group(1) == "0000":
+        return None
+    parts = [int(g) if g is not None else 0 for g in m.groups()]
+    try:
+        return datetime(*parts, tzinfo=timezone.utc)
+    except ValueError:
+        return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_trigger_jobs_match_python(spark, data_dir, folder):
+    from tests.oracle import duck_records
+
+    root = f"{data_dir}/{folder}"
+    now = datetime(2024, 3, 31, 12, tzinfo=timezone.utc)
+    want_v, want_e = {}, {}
+    for r in duck_records(root, "SELECT run_id, params FROM trigger_runs"):
+        source, raw = _python_trigger(r["params"])
+        parsed = _python_parse(raw)
+        want_v[r["run_id"]] = (source, raw, parsed is not None)
+        if parsed is None:
+            want_e[r["run_id"]] = (False, None, None, None, None, None, None)
+        else:
+            d = now - parsed
+            want_e[r["run_id"]] = (
+                True, parsed.strftime("%Y-%m-%dT%H:%M:%S+00:00"), "2024-03-31T12:00:00+00:00",
+                d.days, d.seconds // 3600, d.seconds % 3600 // 60, d.seconds % 60,
+            )
+    got_v = {r.run_id: (r.source, r.raw, r.valid) for r in E.diff_date_validation(spark, root).collect()}
+    got_e = {r.run_id: tuple(r)[1:] for r in E.elapsed_since_trigger(spark, root).collect()}
+    assert got_v == want_v
+    assert got_e == want_e

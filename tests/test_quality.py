@@ -82,3 +82,15 @@ def test_spring_forward_day_expects_23_hours(spark):
         got.setdefault(r.fecha, []).append(r.h)
     assert len(got["2024-03-31"]) == 23 and 2 not in got["2024-03-31"]
     assert len(got["2024-03-30"]) == 24 and len(got["2024-10-27"]) == 24
+
+
+def test_sample_size_per_large_city_within_bound(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    from isobar.plans.common import raw
+
+    n = {r.ciudad: r["count"] for r in raw(spark, root).groupBy("ciudad").count().collect()}
+    got = {r.ciudad: r["count"] for r in Q.stratified_sample_per_city(spark, root).groupBy("ciudad").count().collect()}
+    assert set(got) == set(n)
+    for city, size in n.items():
+        if size >= 1000:
+            assert abs(got[city] - 0.01 * size) <= 4 * math.sqrt(0.01 * size), city
