@@ -17,6 +17,7 @@ from isobar.plans.common import curated, import_table, new_run, raw, table
 from isobar.plans.curated import build_rebuild_rows, today_readings
 from isobar.plans.elapsed import trigger_diff_dates
 from isobar.plans.ingest import build_batch
+from isobar.sinks.catalog import append_to_table, ensure_database, ensure_table
 from isobar.sinks.tables import conform, write_json_snapshot
 from isobar.sources import responses as R
 
@@ -125,17 +126,10 @@ def write_append(spark: SparkSession, root: str, as_of=W.SAMPLE_CLOCK) -> DataFr
     folder = new_run(spark, "write_append")
     db = f"isobar_{folder.rsplit('-', 1)[-1]}"
     location = import_table(spark, raw(spark, root), folder, "raw_weather", W.RAW_SCHEMA, W.DAY)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{folder}/catalog'")
-    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in W.RAW_SCHEMA.fields)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {db}.raw_weather ({cols}) USING parquet PARTITIONED BY (fecha) LOCATION '{location}'"
-    )
-    spark.sql(f"ALTER TABLE {db}.raw_weather RECOVER PARTITIONS")
+    ensure_database(spark, db, f"{folder}/catalog")
+    ensure_table(spark, f"{db}.raw_weather", W.RAW_SCHEMA, W.DAY, location)
     rows, _ = build_batch(table(spark, root, "api_responses"), as_of)
-    batch = conform(rows, W.RAW_SCHEMA, W.REQUIRED_RAW_COLUMNS)
-    ordered = spark.table(f"{db}.raw_weather").columns
-    batch.select(*ordered).write.insertInto(f"{db}.raw_weather")
-    spark.sql(f"REFRESH TABLE {db}.raw_weather")
+    append_to_table(conform(rows, W.RAW_SCHEMA, W.REQUIRED_RAW_COLUMNS), f"{db}.raw_weather")
     return spark.table(f"{db}.raw_weather").select(*W.RAW_COLUMNS)
 
 
