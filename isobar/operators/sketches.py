@@ -20,14 +20,14 @@ def distinct_estimates(
     ``targets`` maps an output name to the expression whose distinct non-NULL values
     are counted. Estimates use ``approx_count_distinct`` with relative standard
     deviation ``rsd`` (the sketch, not the values, is shuffled). Groups whose
-    estimate is below ``exact_below`` are recounted exactly in a second pass that
-    reads only those small groups, so small counts carry no sketch error.
+    estimates (any of them) fall below ``exact_below`` are recounted exactly in a second
+    pass that reads only those groups, so small counts carry no sketch error.
     """
     est = df.groupBy(*group).agg(
         *[F.approx_count_distinct(expr, rsd=rsd).alias(name) for name, expr in targets.items()]
     )
-    first = next(iter(targets))
-    small = est.where(F.col(first) < exact_below).select(*group)
+    smallest = F.least(*[F.col(n) for n in targets]) if len(targets) > 1 else F.col(next(iter(targets)))
+    small = est.where(smallest < exact_below).select(*group)
     exact = (
         df.join(small, list(group), "left_semi")
         .groupBy(*group)

@@ -94,3 +94,16 @@ def test_sample_size_per_large_city_within_bound(spark, data_dir):
     for city, size in n.items():
         if size >= 1000:
             assert abs(got[city] - 0.01 * size) <= 4 * math.sqrt(0.01 * size), city
+
+
+def test_small_counts_are_exact_even_when_another_count_is_large(spark):
+    from pyspark.sql import functions as F
+
+    from isobar.operators.sketches import distinct_estimates
+
+    # Made-up rows: one day with 3 cities and 3000 distinct hours.
+    df = spark.range(3000).select(
+        F.lit("d").alias("fecha"), (F.col("id") % 3).cast("string").alias("ciudad"), F.col("id").cast("string").alias("h")
+    )
+    r = distinct_estimates(df, ["fecha"], {"keys_est": F.struct("ciudad", "h"), "cities_est": F.col("ciudad")}).first()
+    assert r.cities_est == 3 and abs(r.keys_est - 3000) <= 150
