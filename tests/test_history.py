@@ -40,3 +40,19 @@ def test_export_round_trips_to_the_curated_rows(spark, sf01):
         return tuple(None if v is None else (round(float(v), 9) if isinstance(v, (int, float)) else v) for v in row)
 
     assert sorted(map(norm, back), key=repr) == sorted(map(norm, want), key=repr)
+
+
+def test_purge_empties_an_old_day_whose_rows_all_lost(spark, tmp_folder):
+    from isobar import weather as W
+    from isobar.sinks.tables import read_table
+
+    # Made-up rows: one key stored under two old days; the newer version wins.
+    cols = W.RAW_COLUMNS
+    base = {c: None for c in cols}
+    a = dict(base, ciudad="X", timestamp_hora="2024-03-01T00:00", fecha="2024-03-01", cargado_en_utc="2024-03-01T00:00:00")
+    b = dict(base, ciudad="X", timestamp_hora="2024-03-01T00:00", fecha="2024-03-02", cargado_en_utc="2024-03-02T00:00:00")
+    df = spark.createDataFrame([tuple(r[c] for c in cols) for r in (a, b)], W.RAW_SCHEMA)
+    root = f"{tmp_folder}/tables"
+    df.write.parquet(f"{root}/raw_weather.parquet")
+    out = H.raw_purge_superseded(spark, root)
+    assert [(r.fecha, r.cargado_en_utc) for r in out.collect()] == [("2024-03-02", "2024-03-02T00:00:00")]
