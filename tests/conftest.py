@@ -56,3 +56,9 @@ def spark():
 @pytest.fixture()
 def tmp_folder(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture(params=["sf0.01", "odd"])
+def any_root(request, data_dir) -> str:
+    """A regular scale folder and the folder of odd rows (NULLs, repeats, mismatched days)."""
+    return os.path.join(data_dir, request.param)

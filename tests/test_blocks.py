@@ -23,8 +23,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf01, job, sql):
-    assert_same(job(spark, sf01), sf01, sql)
+def test_matches_reference_sql(spark, any_root, job, sql):
+    assert_same(job(spark, any_root), any_root, sql)
 
 
 def test_format_time_text(spark, sf01):

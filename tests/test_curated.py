@@ -26,8 +26,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf01, job, sql):
-    assert_same(job(spark, sf01), sf01, sql)
+def test_job_matches_reference_sql(spark, any_root, job, sql):
+    assert_same(job(spark, any_root), any_root, sql)
 
 
 def test_rebuild_sample_counts(spark, sf001):

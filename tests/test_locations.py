@@ -17,8 +17,8 @@ from tests.oracle import assert_same, duck
      (L.near_duplicate_locations, L.NEAR_DUPLICATE_LOCATIONS_SQL)],
     ids=["location_validation", "request_plan", "near_duplicate_locations"],
 )
-def test_matches_reference_sql(spark, sf01, job, sql):
-    assert_same(job(spark, sf01), sf01, sql)
+def test_matches_reference_sql(spark, any_root, job, sql):
+    assert_same(job(spark, any_root), any_root, sql)
 
 
 def _hav(a, b):

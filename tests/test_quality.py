@@ -22,8 +22,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference_sql(spark, sf01, job, sql):
-    assert_same(job(spark, sf01), sf01, sql)
+def test_report_matches_reference_sql(spark, any_root, job, sql):
+    assert_same(job(spark, any_root), any_root, sql)
 
 
 @pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
@@ -71,8 +71,8 @@ def test_sample_is_reproducible_and_covers_every_city(spark, sf01):
     assert abs(a.count() - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + r.select("ciudad").distinct().count()
 
 
-def test_missing_hours_matches_reference_sql(spark, sf01):
-    assert_same(Q.missing_hours_report(spark, sf01), sf01, Q.MISSING_HOURS_SQL)
+def test_missing_hours_matches_reference_sql(spark, any_root):
+    assert_same(Q.missing_hours_report(spark, any_root), any_root, Q.MISSING_HOURS_SQL)
 
 
 def test_spring_forward_day_expects_23_hours(spark):
