@@ -20,7 +20,15 @@ from isobar.functions.timeops import local_date_text, local_hour_text, to_utc_da
 from isobar.operators.dedup import latest_per_key
 from isobar.operators.merge import assert_unique_keys, merge_actions as merge_actions_frame, upsert
 from isobar.plans.common import curate, curated, import_table, labelled, new_run, raw
-from isobar.sinks.tables import partition_filter, read_table, replace_table, rewrite_partitions, stage
+from isobar.sinks.tables import (
+    discard_stage,
+    partition_filter,
+    partition_folder,
+    read_table,
+    replace_table,
+    rewrite_partitions,
+    stage,
+)
 
 MAX_TOUCHED_DAYS = 100_000  # days are partitions; a source touching more is a full rebuild
 
@@ -91,13 +99,18 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys=tuple(W
     src = read_table(spark, staged_source_path, W.CURATED_SCHEMA)
     days = _touched_days(src)
     if not days:
+        discard_stage(spark, staged_source_path)
         return 0
     touched = matching_partitions(spark, path, W.CURATED_SCHEMA, src, days, keys)
     target_days = read_table(spark, path, W.CURATED_SCHEMA).where(partition_filter(W.DAY, touched))
     merged = upsert(target_days, src, list(keys))
-    staged = read_table(spark, stage(merged, path, W.DAY), W.CURATED_SCHEMA)
+    merged_path = stage(merged, path, W.DAY)
+    staged = read_table(spark, merged_path, W.CURATED_SCHEMA)
+    n = staged.count()
     rewrite_partitions(spark, staged, path, W.DAY, touched, W.CURATED_SCHEMA)
-    return staged.count()
+    discard_stage(spark, merged_path)
+    discard_stage(spark, staged_source_path)
+    return n
 
 
 def replace_day(spark: SparkSession, day_rows: DataFrame, path: str, day: str) -> int:
@@ -105,9 +118,11 @@ def replace_day(spark: SparkSession, day_rows: DataFrame, path: str, day: str) -
 
     The day's folder is written as its own dataset, so an empty result empties the day.
     """
-    staged = read_table(spark, stage(day_rows, path, W.DAY), W.CURATED_SCHEMA).where(F.col(W.DAY) == day)
+    staged_path = stage(day_rows, path, W.DAY)
+    staged = read_table(spark, staged_path, W.CURATED_SCHEMA).where(F.col(W.DAY) == day)
     n = staged.count()
-    staged.drop(W.DAY).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{W.DAY}={day}")
+    staged.drop(W.DAY).write.mode("overwrite").parquet(partition_folder(path, W.DAY, day))
+    discard_stage(spark, staged_path)
     return n
 
 

@@ -10,7 +10,7 @@ from isobar import weather as W
 from isobar.functions.timeops import local_hour_instant, parse_stamp, to_utc_datetime
 from isobar.operators.dedup import latest_per_key
 from isobar.plans.common import curated, import_table, new_run, raw
-from isobar.sinks.tables import balanced, overwrite_partitions, read_table, rewrite_partitions, stage
+from isobar.sinks.tables import balanced, discard_stage, overwrite_partitions, read_table, rewrite_partitions, stage
 
 LEAD_BUCKETS = [(0, "after"), (6, "0-6"), (12, "6-12"), (24, "12-24"), (48, "24-48")]
 
@@ -112,10 +112,12 @@ def raw_compact_dedup(spark: SparkSession, root: str) -> DataFrame:
     folder = new_run(spark, "raw_compact_dedup")
     path = import_table(spark, raw(spark, root), folder, "raw_weather", W.RAW_SCHEMA, W.DAY)
     compact = read_table(spark, path, W.RAW_SCHEMA).dropDuplicates()
-    staged = read_table(spark, stage(compact, path, W.DAY), W.RAW_SCHEMA)
+    staged_path = stage(compact, path, W.DAY)
+    staged = read_table(spark, staged_path, W.RAW_SCHEMA)
     # Compaction never empties a day, so every day is replaced by dynamic overwrite: a
     # stop leaves each day either old (with duplicates) or compacted, both readable.
     overwrite_partitions(staged, path, W.DAY)
+    discard_stage(spark, staged_path)
     return read_table(spark, path, W.RAW_SCHEMA)
 
 
@@ -131,9 +133,11 @@ def raw_purge_superseded(spark: SparkSession, root: str, as_of=W.SAMPLE_CLOCK, k
     old = read_table(spark, path, W.RAW_SCHEMA).where(F.col(W.DAY) < F.lit(horizon))
     old_days = [r[0] for r in old.select(W.DAY).distinct().collect()]
     kept = latest_per_key(old, W.KEY, W.VERSION)
-    staged = read_table(spark, stage(kept, path, W.DAY), W.RAW_SCHEMA)
+    staged_path = stage(kept, path, W.DAY)
+    staged = read_table(spark, staged_path, W.RAW_SCHEMA)
     # A day whose rows all lost to versions stored under another day must end up empty.
     rewrite_partitions(spark, staged, path, W.DAY, old_days, W.RAW_SCHEMA)
+    discard_stage(spark, staged_path)
     return read_table(spark, path, W.RAW_SCHEMA)
 
 

@@ -94,6 +94,23 @@ def existing_partitions(spark: SparkSession, path: str, schema: T.StructType, pa
     return [r[0] for r in current.select(partition_by).distinct().collect()]
 
 
+def discard_stage(spark: SparkSession, staged_path: str) -> None:
+    """Delete a folder made by :func:`stage` in this run, once its rows are written.
+
+    Only paths returned by ``stage`` (marked ``__staged-``) are ever removed. Uses the
+    Hadoop FileSystem of the path, so it works on any cluster file system; where the
+    JVM is not reachable (a remote client) the folder is left in place.
+    """
+    if "__staged-" not in staged_path.rsplit("/", 1)[-1]:
+        raise ValueError(f"not a staged folder: {staged_path}")
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(staged_path)
+        hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    except Exception:
+        pass
+
+
 def replace_table(
     spark: SparkSession,
     df: DataFrame,
@@ -122,6 +139,7 @@ def replace_table(
             spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(partition_by).parquet(path)
     else:
         balanced(staged, None).write.mode("overwrite").parquet(path)
+    discard_stage(spark, staged_path)
     return n
 
 

@@ -17,7 +17,7 @@ from isobar.operators.dedup import latest_per_key
 from isobar.operators.islands import gap_sessions
 from isobar.operators.merge import guarded_upsert
 from isobar.plans.common import curated, import_table, new_run
-from isobar.sinks.tables import read_table, stage
+from isobar.sinks.tables import discard_stage, read_table, stage
 from isobar.sources import responses as R
 from isobar.sources.http import RESPONSE_SCHEMA
 from isobar.streaming.common import (
@@ -116,9 +116,11 @@ def upsert_batch_guarded(spark: SparkSession, batch: DataFrame, path: str, schem
     from isobar.plans.curated import matching_partitions
     from isobar.sinks.tables import partition_filter, rewrite_partitions
 
-    staged_batch = read_table(spark, stage(latest_per_key(batch, W.KEY, W.VERSION), path + "__batch", part), schema)
+    batch_path = stage(latest_per_key(batch, W.KEY, W.VERSION), path + "__batch", part)
+    staged_batch = read_table(spark, batch_path, schema)
     days = [r[0] for r in staged_batch.select(part).distinct().collect()]
     if not days:
+        discard_stage(spark, batch_path)
         return
     try:
         existing = read_table(spark, path, schema)
@@ -131,8 +133,11 @@ def upsert_batch_guarded(spark: SparkSession, batch: DataFrame, path: str, schem
         touched = matching_partitions(spark, path, schema, staged_batch, days) if part == W.DAY else days
         target = existing.where(partition_filter(part, touched))
     merged = guarded_upsert(target, staged_batch, W.KEY, W.VERSION)
-    staged = read_table(spark, stage(merged, path, part), schema)
+    merged_path = stage(merged, path, part)
+    staged = read_table(spark, merged_path, schema)
     rewrite_partitions(spark, staged, path, part, touched, schema)
+    discard_stage(spark, merged_path)
+    discard_stage(spark, batch_path)
 
 
 STATE_SCHEMA = T.StructType(LATEST_SCHEMA.fields + [T.StructField("key_day", T.StringType())])
