@@ -19,21 +19,24 @@ def distinct_estimates(
 
     ``targets`` maps an output name to the expression whose distinct non-NULL values
     are counted. Estimates use ``approx_count_distinct`` with relative standard
-    deviation ``rsd`` (the sketch, not the values, is shuffled). Groups whose
-    estimates (any of them) fall below ``exact_below`` are recounted exactly in a second
-    pass that reads only those groups, so small counts carry no sketch error.
+    deviation ``rsd`` (the sketch, not the values, is shuffled). An estimate below
+    ``exact_below`` is recounted exactly in a pass that reads only that column of only
+    those groups, so small counts carry no sketch error.
     """
     est = df.groupBy(*group).agg(
         *[F.approx_count_distinct(expr, rsd=rsd).alias(name) for name, expr in targets.items()]
     )
-    smallest = F.least(*[F.col(n) for n in targets]) if len(targets) > 1 else F.col(next(iter(targets)))
-    small = est.where(smallest < exact_below).select(*group)
-    exact = (
-        df.join(small, list(group), "left_semi")
-        .groupBy(*group)
-        .agg(*[F.countDistinct(expr).alias(f"__x_{name}") for name, expr in targets.items()])
-    )
-    out = est.join(exact, list(group), "left")
+    out = est
+    for name, expr in targets.items():
+        # Each small estimate is recounted on its own, reading only its own column.
+        small = est.where(F.col(name) < exact_below).select(*group)
+        exact = (
+            df.select(*group, expr.alias("__v"))
+            .join(small, list(group), "left_semi")
+            .groupBy(*group)
+            .agg(F.countDistinct("__v").alias(f"__x_{name}"))
+        )
+        out = out.join(exact, list(group), "left")
     return out.select(
         *group, *[F.coalesce(F.col(f"__x_{n}"), F.col(n)).cast("bigint").alias(n) for n in targets]
     )
