@@ -7,13 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. Text stamps are UTC and the time functions assume a
-# UTC session; AQE coalesces small shuffles and splits skewed join partitions.
+# UTC session; AQE coalesces small shuffles, splits skewed join partitions and honours
+# the rebalance hint of partitioned writes. Partition overwrite modes are passed on each
+# writer instead of being set for the whole session.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
