@@ -14,7 +14,7 @@ from isobar import weather as W
 from isobar.functions.bands import temperature_band
 from isobar.functions.timeops import parse_stamp
 from isobar.operators.dedup import latest_per_key
-from isobar.operators.islands import gap_sessions
+from isobar.operators.islands import bucketed_gap_sessions
 from isobar.operators.merge import guarded_upsert
 from isobar.plans.common import curated, import_table, new_run
 from isobar.sinks.tables import discard_stage, read_table, stage
@@ -250,9 +250,14 @@ def load_times_stream(raw_stream: DataFrame, sink: str, checkpoint: str, availab
 
 
 def sessions_from_loads(loads: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions of each city's load times separated by quiet gaps over ``gap_minutes``."""
+    """Sessions of each city's load times separated by quiet gaps over ``gap_minutes``.
+
+    Sessionized per (city, day) and stitched across days, so a city with far more loads
+    than the others is still spread over many tasks.
+    """
     per_load = loads.groupBy("ciudad", "load_time").agg(F.sum("n_rows").alias("n_rows"))
-    s = gap_sessions(per_load, ["ciudad"], F.unix_seconds("load_time"), gap_minutes * 60)
+    per_load = per_load.withColumn("__t", F.unix_seconds("load_time"))
+    s = bucketed_gap_sessions(per_load, ["ciudad"], "__t", gap_minutes * 60)
     return s.groupBy("ciudad", "__session").agg(
         F.min("load_time").alias("session_start"),
         F.max("load_time").alias("session_end"),

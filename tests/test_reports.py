@@ -39,3 +39,22 @@ def test_episodes_chain_across_the_spring_forward_gap(spark):
     wet = reports._with_instant(df).where(F.col("precipitacion_mm") > 0)
     got = sorted(tuple(r) for r in reports._episodes(wet, "precipitacion_mm", "total_mm", F.sum).collect())
     assert got == [("X", "2024-03-31T00:00", "2024-03-31T03:00", 3, 4.0), ("X", "2024-03-31T05:00", "2024-03-31T05:00", 1, 1.0)]
+
+
+def test_bucketed_sessions_equal_single_pass_sessions(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from isobar.operators.islands import bucketed_gap_sessions, gap_sessions
+
+    rnd = random.Random(9)
+    # Made-up load times: bursts, long gaps and sessions crossing bucket edges.
+    pts, t = [], 0
+    for _ in range(400):
+        t += rnd.choice([60, 600, 1790, 1800, 1801, 5000, 86_000])
+        pts.append((rnd.choice(["a", "b"]), t))
+    df = spark.createDataFrame(list(set(pts)), "s string, t long")
+    one = gap_sessions(df, ["s"], F.col("t"), 1800).select("s", "t", "__session")
+    two = bucketed_gap_sessions(df, ["s"], "t", 1800, bucket_seconds=3600).select("s", "t", "__session")
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, two.collect()))
