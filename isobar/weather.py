@@ -1,7 +1,7 @@
 """The hourly weather preset: column names, schemas, variables, bands and defaults.
 
 Everything else in the library takes keys, columns and labels as arguments; this
-module is the one place that knows the weather tables' data contract.
+module is the one place that knows the weather tables' names, columns and labels.
 """
 
 from __future__ import annotations
