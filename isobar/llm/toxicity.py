@@ -112,34 +112,37 @@ def measure(docs: DataFrame, ratios: np.ndarray, schema: str) -> DataFrame:
     return docs.mapInArrow(lambda batches: _measure(shipped, batches), schema)
 
 
-def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, most_labels: int = 200_000) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0/1) marks.
 
-    One word model per class is counted over four fifths of the labelled texts, whatever
-    their number; the other fifth sets how the ratios add up to a score. Toxic texts are
-    mostly ordinary prose, so besides the ratio over all words the score weighs the most
-    telling words. Words are hashed to 2**20 slots: that bounds what reaches the driver
-    and the tasks, not what is counted. Without labels of both kinds every score is the
-    share of toxic labels (0 without labels).
+    Of more than ``most_labels`` labelled rows, a hashed sample of about that many is used;
+    so the labels fit in every task, and texts are filtered where they are read. One word
+    model per class is counted over four fifths of them; the other fifth sets how the
+    ratios add up to a score. Toxic texts are mostly ordinary prose, so besides the ratio
+    over all words the score weighs the most telling words. Words are hashed to 2**20
+    slots: that bounds what reaches the driver and the tasks, not what is counted. Without
+    labels of both kinds every score is the share of toxic labels (0 without labels).
     """
     marks = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
-    part = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(5))
-    marked = docs.select("doc_id", "text").join(marks, "doc_id").withColumn("_part", part).select("text", "toxic", "_part")
-    # The labelled texts are read twice; a written copy also spares repeating the join.
-    marked = marked.checkpoint()
+    draw = lambda purpose, parts: F.pmod(F.xxhash64("doc_id", F.lit(purpose)), F.lit(parts))
+    share = min(1.0, most_labels / max(1, marks.count()))
+    marks = marks.where(draw("sample", 1 << 30) < int(share * (1 << 30)))
+    marked = docs.select("doc_id", "text").join(F.broadcast(marks.withColumn("_part", draw("calibration", 5))), "doc_id")
     schema = "slot bigint, ordinary bigint, toxic bigint, contexts bigint"
     counted = marked.where("_part > 0").select("text", "toxic").mapInArrow(_count, schema)
-    table = counted.groupBy("slot").agg(*(F.sum(c).alias(c) for c in ("ordinary", "toxic", "contexts"))).toPandas()
+    table = counted.groupBy("slot").agg(*(F.sum(c).alias(c) for c in ("ordinary", "toxic", "contexts"))).toArrow()
     dense = np.zeros((3, 1 << SLOT_BITS), np.int64)
-    dense[:, table["slot"].to_numpy(np.int64)] = table[["ordinary", "toxic", "contexts"]].to_numpy(np.int64).T
+    for row, name in zip(dense, ("ordinary", "toxic", "contexts")):
+        row[table["slot"].to_numpy()] = table[name].to_numpy()
+    del table
     ratios = log_ratios(*dense)
 
     held = measure(marked.where("_part = 0").select("text", "toxic"), ratios, "toxic int").checkpoint()
     seen = {r["toxic"]: r["count"] for r in held.groupBy("toxic").count().collect()}
     if len(seen) < 2:
-        both = marked.agg(F.avg("toxic")).first()[0] or 0.0
-        share = min(max(both, 1e-9), 1 - 1e-9)
-        return ToxicityModel(ratios, [0.0] * len(FEATURES), float(np.log(share / (1 - share))))
+        both = marks.agg(F.avg("toxic")).first()[0] or 0.0
+        odds = min(max(both, 1e-9), 1 - 1e-9)
+        return ToxicityModel(ratios, [0.0] * len(FEATURES), float(np.log(odds / (1 - odds))))
     points = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(held)
     fitted = LogisticRegression(labelCol="toxic", regParam=1e-4, maxIter=50).fit(points)
     return ToxicityModel(ratios, [float(w) for w in fitted.coefficients], float(fitted.intercept))
