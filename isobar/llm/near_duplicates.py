@@ -209,11 +209,13 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, similarity: Fraction =
 
     same = ["n_shingles", "mark", "mark2"]
     classes = profile.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id")).checkpoint()
-    firsts = classes.select(F.col("first_id").alias("doc_id"))
-    keys = profile.select("doc_id", "keys").join(firsts, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
+    # The keys move once: finding those that are shared and looking up who has them use the same shuffle.
+    keys = profile.select("doc_id", F.explode("keys").alias("key")).repartition("key")
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("block"), F.max("doc_id").alias("_last")).where("block < _last")
     # Keys with the same smallest document are one block: copies that share a hundred keys meet once or twice.
-    members = keys.join(shared.drop("_last"), "key").select("block", "doc_id").distinct().checkpoint()
+    members = keys.join(shared.drop("_last"), "key").select("block", "doc_id").distinct()
+    firsts = classes.select(F.col("first_id").alias("doc_id"))
+    members = members.join(firsts, "doc_id", "left_semi").select("block", "doc_id").checkpoint()
 
     slots = F.ceil(F.col("n") / tile).cast("int")
     sizes = members.groupBy("block").agg(F.count(F.lit(1)).alias("n")).select("block", slots.alias("slots"))
