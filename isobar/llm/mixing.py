@@ -49,7 +49,7 @@ def mix_sources(
     share: float = 1.5,
     most_epochs: float = 2.0,
     seed: int = 0,
-    rows_per_range: int = 20_000,
+    rows_per_range: int = 2_000,
 ) -> DataFrame:
     """How many words the mix takes from each document.
 
