@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def connected_components(
-    spark: SparkSession, nodes: DataFrame, edges: DataFrame, folder: str, max_rounds: int = 200
-) -> DataFrame:
+def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
     """Label every node with the smallest node id of its component.
 
     ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst`` (either direction is
@@ -16,7 +16,7 @@ def connected_components(
     grouped ``min``) and then jumps pointers (``label = label(label)``), which
     shortens long chains geometrically. Every round's labels are written below
     ``folder`` and read back, which cuts the lineage and survives executor loss.
-    Stops when no label changes; raises if ``max_rounds`` is reached.
+    Labels only ever fall, so the rounds end; they stop when none changes.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct()
@@ -25,7 +25,7 @@ def connected_components(
     both = spark.read.parquet(both_path)
 
     labels = nodes.select("id", F.col("id").alias("label")).distinct()
-    for rnd in range(max_rounds):
+    for rnd in count():
         pushed = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "label"
         )
@@ -41,4 +41,3 @@ def connected_components(
         labels = new
         if changed.limit(1).count() == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
