@@ -1,10 +1,10 @@
 """Link documents with nearly equal word shingles, through trees over count vectors.
 
 Sets of Jaccard similarity ``t`` or more differ in at most ``(1 - t) / (1 + t)`` of their
-joint size. If shingles are hashed into one group more than that, some group holds the same
+joint size. If shingles are hashed into more groups than that, some group holds the same
 shingles in both sets. Documents therefore meet by the content of their groups, which no
 common line or passage alone makes equal, and no link is lost. Inside a block of documents
-that met, a tree over vectors of group counts bounds each overlap by the summed minima, and
+that met, directly or through others, a tree over vectors of group counts bounds each overlap by the summed minima, and
 the exact sets decide what survives.
 """
 
@@ -61,8 +61,9 @@ def meeting_keys(s: np.ndarray, limits: list[int], similarity: Fraction) -> np.n
     """Keys of a set: any two sets that are similar enough have at least one in common.
 
     A set also takes the keys of the next size class if a partner may lie there. A group
-    that is empty on both sides proves nothing, so sets with an empty group add the keys of
-    a prefix filter: the smallest shingles, of which similar sets share one.
+    that is empty on both sides proves nothing, hence the spare groups; the rare sets with
+    more empty groups than that add the keys of a prefix filter: the smallest shingles, of
+    which similar sets share one.
     """
     size = len(s)
     own = int(np.searchsorted(limits, size, "right")) - 1
@@ -71,12 +72,14 @@ def meeting_keys(s: np.ndarray, limits: list[int], similarity: Fraction) -> np.n
         if level > own and size < similarity * limits[level]:
             break
         most = limits[level + 1] - 1
-        groups = int(2 * most * (1 - similarity) / (1 + similarity)) + 1
+        apart = int(2 * most * (1 - similarity) / (1 + similarity))
+        spare = 1 + apart // 16 if apart else 0
+        groups = apart + 1 + spare
         group = ((s >> U64(32)) * U64(groups)) >> U64(32)  # grows with the hash, so groups are runs
         first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
         content = np.add.reduceat(mix(s), first)
         keys.append(mix(content + mix(group[first] + U64((level + 1) << 32))))
-        if len(first) < groups:
+        if groups - len(first) > spare:
             least = -(-similarity.numerator * size // similarity.denominator)
             keys.append(mix(s[: size - least + 1] + U64(level + 1)))
     return np.concatenate(keys)
@@ -212,10 +215,13 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, similarity: Fraction =
     # The keys move once: finding those that are shared and looking up who has them use the same shuffle.
     keys = profile.select("doc_id", F.explode("keys").alias("key")).repartition("key")
     shared = keys.groupBy("key").agg(F.min("doc_id").alias("block"), F.max("doc_id").alias("_last")).where("block < _last")
-    # Keys with the same smallest document are one block: copies that share a hundred keys meet once or twice.
-    members = keys.join(shared.drop("_last"), "key").select("block", "doc_id").distinct()
-    firsts = classes.select(F.col("first_id").alias("doc_id"))
-    members = members.join(firsts, "doc_id", "left_semi").select("block", "doc_id").checkpoint()
+    pairs = keys.join(shared.drop("_last"), "key").where("block < doc_id").select("block", "doc_id").distinct()
+    firsts = classes.select(F.col("first_id").alias("id"))
+    pairs = pairs.join(firsts, pairs["doc_id"] == firsts["id"], "left_semi")
+    pairs = pairs.select(F.col("block").alias("src"), F.col("doc_id").alias("dst")).checkpoint()
+    # Every document belongs to one block, however many keys it shares with how many others.
+    met = pairs.select(F.col("src").alias("id")).union(pairs.select("dst"))
+    members = connected_components(spark, met, pairs, f"{folder}/blocks").select(F.col("id").alias("doc_id"), F.col("label").alias("block"))
 
     slots = F.ceil(F.col("n") / tile).cast("int")
     sizes = members.groupBy("block").agg(F.count(F.lit(1)).alias("n")).select("block", slots.alias("slots"))
@@ -224,8 +230,7 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, similarity: Fraction =
     partner = F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("_other")
     placed = placed.select("block", "doc_id", "slot", partner)
     placed = placed.select("block", "doc_id", "slot", F.least("slot", "_other").alias("low"), F.greatest("slot", "_other").alias("high"))
-    wanted = members.select("doc_id").distinct()
-    sets = docs.join(wanted, "doc_id", "left_semi").mapInArrow(lambda b: _sets(width, b), "doc_id bigint, shingles binary")
+    sets = docs.join(members, "doc_id", "left_semi").mapInArrow(lambda b: _sets(width, b), "doc_id bigint, shingles binary")
     blocks = placed.join(sets, "doc_id").groupBy("block", "low", "high")
     links = blocks.applyInPandas(lambda b: _link(similarity, b), "src bigint, dst bigint")
     links.write.parquet(f"{folder}/links")
