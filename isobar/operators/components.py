@@ -1,4 +1,4 @@
-"""Connected components of an edge list, iterated to convergence on Spark."""
+"""Connected components of an edge list, contracted until no edge is left."""
 
 from __future__ import annotations
 
@@ -9,35 +9,29 @@ from pyspark.sql import functions as F
 
 
 def connected_components(spark: SparkSession, nodes: DataFrame, edges: DataFrame, folder: str) -> DataFrame:
-    """Label every node with the smallest node id of its component.
+    """Label every node (``id``) with the smallest node id of its component (``label``).
 
-    ``nodes`` has column ``id``; ``edges`` has ``src`` and ``dst`` (either direction is
-    enough). Each round propagates the minimum label across edges (a join and a
-    grouped ``min``) and then jumps pointers (``label = label(label)``), which
-    shortens long chains geometrically. Every round's labels are written below
+    ``edges`` has ``src`` and ``dst``; either direction is enough. Each round moves every
+    node to its smallest neighbour and replaces the edges by those between the nodes moved
+    to. At least half of the nodes with edges vanish per round, so rounds are few and get
+    cheaper; the smallest node of a component never moves. Every round is written below
     ``folder`` and read back, which cuts the lineage and survives executor loss.
-    Labels only ever fall, so the rounds end; they stop when none changes.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct()
-    both_path = f"{folder}/edges"
-    both.write.mode("overwrite").parquet(both_path)
-    both = spark.read.parquet(both_path)
-
     labels = nodes.select("id", F.col("id").alias("label")).distinct()
+    edges = edges.select("src", "dst").where("src <> dst").distinct()
     for rnd in count():
-        pushed = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label"
-        )
-        lowered = labels.unionByName(pushed).groupBy("id").agg(F.min("label").alias("label"))
-        parent = lowered.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = lowered.join(parent, "label", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        )
-        path = f"{folder}/labels-{rnd}"
-        jumped.write.mode("overwrite").parquet(path)
-        new = spark.read.parquet(path)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "id").where(F.col("label") != F.col("old"))
-        labels = new
-        if changed.limit(1).count() == 0:
+        edges.write.mode("overwrite").parquet(f"{folder}/edges-{rnd}")
+        edges = spark.read.parquet(f"{folder}/edges-{rnd}")
+        if edges.isEmpty():
             return labels
+        ends = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        moves = ends.groupBy(F.col("src").alias("old")).agg(F.min("dst").alias("new")).where("new < old")
+        moves.write.mode("overwrite").parquet(f"{folder}/moves-{rnd}")
+        moves = spark.read.parquet(f"{folder}/moves-{rnd}")
+
+        def moved(df: DataFrame, column: str) -> DataFrame:
+            joined = df.join(moves, df[column] == moves["old"], "left")
+            return joined.withColumn(column, F.coalesce("new", column)).drop("old", "new")
+
+        labels = moved(labels, "label")
+        edges = moved(moved(edges, "src"), "dst").where("src <> dst").distinct()
