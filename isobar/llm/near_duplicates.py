@@ -149,7 +149,8 @@ class CountTree:
 def link_block(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, similarity: Fraction) -> list[tuple[int, int]]:
     """Links that connect the block as all its similar (left, right) pairs would.
 
-    Pairs that are already connected need no check, so a block of n copies gives n - 1 links.
+    Pairs that are already connected need no check. Each group found is given as links to
+    its smallest document.
     """
     counts = np.array([np.bincount((s >> U64(58)).astype(np.int64), minlength=COUNT_GROUPS) for s in sets])
     sizes = np.array([len(s) for s in sets])
@@ -160,7 +161,6 @@ def link_block(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right:
     begins = np.concatenate([[0], np.cumsum(sizes[points])])
     place = np.zeros(len(ids), np.int64)
     place[points] = np.arange(len(points))
-    links = []
     for i in np.flatnonzero(left):
         near = points[tree.search(counts[i], sizes[i], float(similarity))]
         near = near[root[near] != root[i]]
@@ -176,9 +176,10 @@ def link_block(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right:
         union = size + sizes[i] - both
         for j in near[both * similarity.denominator >= union * similarity.numerator]:
             if root[i] != root[j]:
-                links.append((int(ids[i]), int(ids[j])))
                 root[root == root[j]] = root[i]
-    return links
+    smallest = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, root, ids)
+    return [(int(a), int(b)) for a, b in zip(smallest[root], ids) if a != b]
 
 
 def _link(similarity: Fraction, block: pd.DataFrame) -> pd.DataFrame:

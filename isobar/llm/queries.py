@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.llm import decontamination, mixing, near_duplicates, secrets, toxicity
+from isobar.llm import decontamination, mixing, near_duplicates, repeats, secrets, toxicity
 from isobar.session import configure, load_table, run_folder
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -66,3 +66,13 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose three-word shingles overlap by nine tenths or more."""
     return near_duplicates.link_near_duplicates(_table(spark, root, "documents"), width=3, similarity=Fraction(9, 10))
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document is left without later copies of hundred-byte strings."""
+    cut = repeats.remove_repeats(_table(spark, root, "documents"), length=100)
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select(
+        "doc_id", (F.octet_length("kept") + gone).alias("n_bytes"), gone.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
