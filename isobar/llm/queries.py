@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.llm import decontamination, mixing, near_duplicates, repeats, secrets, toxicity
+from isobar.llm import decontamination, metric_tree, mixing, near_duplicates, passages, repeats, resampling, secrets, toxicity
 from isobar.session import configure, load_table, run_folder
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -76,3 +76,21 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", (F.octet_length("kept") + gone).alias("n_bytes"), gone.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty best inner products for every twentieth embedding, in 64ths."""
+    table = _table(spark, root, "embeddings")
+    vectors = table.select("vec_id", metric_tree.quantized(F.col("embedding"), 64).alias("vector"))
+    return metric_tree.nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Four fifths of the documents, drawn to resemble those labelled as good."""
+    good = _table(spark, root, "labels").where("quality = 1")
+    return resampling.resample(_table(spark, root, "documents"), good, fraction=0.8)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of fifty words or more that an earlier document has, with four fifths of the words alike."""
+    return passages.repeated_passages(_table(spark, root, "documents"))
