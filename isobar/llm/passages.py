@@ -19,7 +19,11 @@ PASSAGES = "doc_id bigint, start bigint, end bigint, first_doc_id bigint, first_
 
 
 def _seeds(width: int, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The smallest of every ``span`` neighbouring shingle hashes, the first of equals."""
+    """The smallest of every ``span`` neighbouring shingle hashes, the first of equals.
+
+    Text that repeats a few words over and over gives the same seed again and again; such
+    seeds are numbered, so that they match in order.
+    """
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for chunk in chunks(batch.column("text")):
@@ -44,8 +48,12 @@ def _seeds(width: int, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator
                 owner.append(np.full(len(at), row))
             if picked:
                 picked, owner = np.concatenate(picked), np.concatenate(owner)
+                seed = joined[picked]
+                new = np.concatenate([[True], (seed[1:] != seed[:-1]) | (owner[1:] != owner[:-1])])
+                number = np.arange(len(seed)) - np.flatnonzero(new)[np.cumsum(new) - 1]
+                seed = mix(seed + number.astype(U64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(joined[picked].view(np.int64)), pa.array(ids[chunk.first + owner]), pa.array(picked - rows[owner])],
+                    [pa.array(seed.view(np.int64)), pa.array(ids[chunk.first + owner]), pa.array(picked - rows[owner])],
                     names=["seed", "doc_id", "at"],
                 )
 
