@@ -3,9 +3,9 @@
 Sets of Jaccard similarity ``t`` or more differ in at most ``(1 - t) / (1 + t)`` of their
 joint size. If shingles are hashed into more groups than that, some group holds the same
 shingles in both sets. Documents therefore meet by the content of their groups, which no
-common line or passage alone makes equal, and no link is lost. Inside a block of documents
-that met, directly or through others, a tree over vectors of group counts bounds each overlap by the summed minima, and
-the exact sets decide what survives.
+short common passage makes equal, and no link is lost. A tree over vectors of group counts
+then bounds the overlap of documents that met by the summed minima. What survives forms
+blocks, in which the exact sets decide.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from isobar.llm.text import NOT_SPACE, U64, Chunk, chunks, mix, words
 from isobar.operators.components import connected_components
 from isobar.session import run_folder
 
-COUNT_GROUPS = 64
+COUNT_GROUPS = 256
 LEAF = 16
 
 
@@ -85,13 +85,19 @@ def meeting_keys(s: np.ndarray, limits: list[int], similarity: Fraction) -> np.n
     return np.concatenate(keys)
 
 
+def group_counts(s: np.ndarray) -> np.ndarray:
+    """How many shingles of a set fall into each of ``COUNT_GROUPS`` groups."""
+    return np.bincount((s >> U64(56)).astype(np.int64), minlength=COUNT_GROUPS).astype(np.uint32)
+
+
 def _profile(width: int, similarity: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     limits = size_limits(1 << 40)
     for batch in batches:
         for chunk in chunks(batch.column("text")):
-            sizes, marks, keys = [], [], []
+            sizes, marks, keys, counts = [], [], [], []
             for s in shingle_sets(chunk, width):
                 sizes.append(len(s))
+                counts.append(group_counts(s).tobytes())
                 marks.append((int(s.sum().view(np.int64)), int(mix(s).sum().view(np.int64))))
                 keys.append(meeting_keys(s, limits, similarity).view(np.int64) if len(s) else np.zeros(0, np.int64))
             ends = np.cumsum([0] + [len(k) for k in keys])
@@ -102,8 +108,9 @@ def _profile(width: int, similarity: Fraction, batches: Iterator[pa.RecordBatch]
                     pa.array([m[0] for m in marks], pa.int64()),
                     pa.array([m[1] for m in marks], pa.int64()),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(keys))),
+                    pa.array(counts, pa.binary()),
                 ],
-                names=["doc_id", "n_shingles", "mark", "mark2", "keys"],
+                names=["doc_id", "n_shingles", "mark", "mark2", "keys", "counts"],
             )
 
 
@@ -152,7 +159,7 @@ def link_block(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right:
     Pairs that are already connected need no check. Each group found is given as links to
     its smallest document.
     """
-    counts = np.array([np.bincount((s >> U64(58)).astype(np.int64), minlength=COUNT_GROUPS) for s in sets])
+    counts = np.array([group_counts(s) for s in sets])
     sizes = np.array([len(s) for s in sets])
     root = np.arange(len(ids))
     points = np.flatnonzero(right)
@@ -177,11 +184,45 @@ def link_block(ids: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right:
         for j in near[both * similarity.denominator >= union * similarity.numerator]:
             if root[i] != root[j]:
                 root[root == root[j]] = root[i]
+    return stars(ids, root)
+
+
+def stars(ids: np.ndarray, root: np.ndarray) -> list[tuple[int, int]]:
+    """Links from the smallest id of each group to its others."""
     smallest = np.full(len(ids), np.iinfo(np.int64).max)
     np.minimum.at(smallest, root, ids)
     return [(int(a), int(b)) for a, b in zip(smallest[root], ids) if a != b]
 
 
+def _bound(similarity: Fraction, block: pd.DataFrame) -> pd.DataFrame:
+    """Group the documents of a block whose counts allow the similarity."""
+    ids, sizes = block["doc_id"].to_numpy(), block["n_shingles"].to_numpy()
+    counts = np.stack([np.frombuffer(b, np.uint32) for b in block["counts"]])
+    slot, low, high = block["slot"].to_numpy(), block["low"].iat[0], block["high"].iat[0]
+    points, root = np.flatnonzero(slot == high), np.arange(len(ids))
+    if len(points):
+        tree = CountTree(counts[points], sizes[points])
+        for i in np.flatnonzero(slot == low):
+            near = np.unique(root[points[tree.search(counts[i], sizes[i], float(similarity))]])
+            if len(near) > 1 or len(near) and near[0] != root[i]:
+                root[np.isin(root, near)] = root[i]
+    return pd.DataFrame(stars(ids, root), columns=["src", "dst"], dtype="int64")
+
+
+def in_tiles(members: DataFrame, tile: int) -> DataFrame:
+    """Deal each block's documents into slots of about ``tile`` and pair the slots up.
+
+    Takes ``block, doc_id`` and adds ``slot, low, high``: grouped by ``block, low, high``,
+    every two documents of a block are together in some group of at most two slots.
+    """
+    slots = F.ceil(F.col("n") / tile).cast("int")
+    sizes = members.groupBy("block").agg(F.count(F.lit(1)).alias("n")).select("block", slots.alias("slots"))
+    slot = F.pmod(F.xxhash64("doc_id"), F.col("slots")).cast("int")
+    partner = F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("_other")
+    placed = members.join(sizes, "block").withColumn("slot", slot).select("block", "doc_id", "slot", partner)
+    return placed.select("block", "doc_id", "slot", F.least("slot", "_other").alias("low"), F.greatest("slot", "_other").alias("high"))
+
+
 def _link(similarity: Fraction, block: pd.DataFrame) -> pd.DataFrame:
     block = block.drop_duplicates("doc_id", ignore_index=True)
     sets = [np.frombuffer(b, U64) for b in block["shingles"]]
@@ -206,7 +247,7 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, similarity: Fraction =
     spark = docs.sparkSession
     folder = run_folder(spark, "near_duplicates")
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    schema = "doc_id bigint, n_shingles bigint, mark bigint, mark2 bigint, keys array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, mark bigint, mark2 bigint, keys array<bigint>, counts binary"
     profile = docs.mapInArrow(lambda b: _profile(width, similarity, b), schema)
     profile.write.parquet(f"{folder}/profile")
     profile = spark.read.parquet(f"{folder}/profile")
@@ -219,18 +260,15 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, similarity: Fraction =
     pairs = keys.join(shared.drop("_last"), "key").where("block < doc_id").select("block", "doc_id").distinct()
     firsts = classes.select(F.col("first_id").alias("id"))
     pairs = pairs.join(firsts, pairs["doc_id"] == firsts["id"], "left_semi")
-    pairs = pairs.select(F.col("block").alias("src"), F.col("doc_id").alias("dst")).checkpoint()
-    # Every document belongs to one block, however many keys it shares with how many others.
-    met = pairs.select(F.col("src").alias("id")).union(pairs.select("dst"))
-    members = connected_components(spark, met, pairs, f"{folder}/blocks").select(F.col("id").alias("doc_id"), F.col("label").alias("block"))
-
-    slots = F.ceil(F.col("n") / tile).cast("int")
-    sizes = members.groupBy("block").agg(F.count(F.lit(1)).alias("n")).select("block", slots.alias("slots"))
-    slot = F.pmod(F.xxhash64("doc_id"), F.col("slots")).cast("int")
-    placed = members.join(sizes, "block").withColumn("slot", slot)
-    partner = F.explode(F.sequence(F.lit(0), F.col("slots") - 1)).alias("_other")
-    placed = placed.select("block", "doc_id", "slot", partner)
-    placed = placed.select("block", "doc_id", "slot", F.least("slot", "_other").alias("low"), F.greatest("slot", "_other").alias("high"))
+    pairs = pairs.select("block", "doc_id").checkpoint()
+    members = pairs.union(pairs.select("block", F.col("block").alias("doc_id")).distinct())
+    vectors = profile.select("doc_id", "n_shingles", "counts")
+    close = in_tiles(members, tile).join(vectors, "doc_id").groupBy("block", "low", "high")
+    close = close.applyInPandas(lambda b: _bound(similarity, b), "src bigint, dst bigint").distinct().checkpoint()
+    # Every document now belongs to one block, so its set is sent once, not with every key.
+    met = close.select(F.col("src").alias("id")).union(close.select("dst"))
+    members = connected_components(spark, met, close, f"{folder}/blocks").select(F.col("id").alias("doc_id"), F.col("label").alias("block"))
+    placed = in_tiles(members, tile)
     sets = docs.join(members, "doc_id", "left_semi").mapInArrow(lambda b: _sets(width, b), "doc_id bigint, shingles binary")
     blocks = placed.join(sets, "doc_id").groupBy("block", "low", "high")
     links = blocks.applyInPandas(lambda b: _link(similarity, b), "src bigint, dst bigint")
