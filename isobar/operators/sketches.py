@@ -1,4 +1,4 @@
-"""Approximate aggregates with stated error bounds."""
+"""Distinct counts and quantiles per group."""
 
 from __future__ import annotations
 
@@ -8,38 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_estimates(
-    df: DataFrame,
-    group: Sequence[str],
-    targets: dict[str, Column],
-    rsd: float = 0.01,
-    exact_below: int = 1000,
-) -> DataFrame:
-    """HyperLogLog++ distinct-count estimates per group, exact for small groups.
-
-    ``targets`` maps an output name to the expression whose distinct non-NULL values
-    are counted. Estimates use ``approx_count_distinct`` with relative standard
-    deviation ``rsd`` (the sketch, not the values, is shuffled). An estimate below
-    ``exact_below`` is recounted exactly in a pass that reads only that column of only
-    those groups, so small counts carry no sketch error.
+def distinct_counts(df: DataFrame, group: Sequence[str], targets: dict[str, Column]) -> DataFrame:
+    """Exact number of distinct non-NULL values per group, all targets in one scan.
+
+    ``targets`` maps an output name to an expression. Each task drops its own repeats
+    before the shuffle.
     """
-    est = df.groupBy(*group).agg(
-        *[F.approx_count_distinct(expr, rsd=rsd).alias(name) for name, expr in targets.items()]
-    )
-    out = est
-    for name, expr in targets.items():
-        # Each small estimate is recounted on its own, reading only its own column.
-        small = est.where(F.col(name) < exact_below).select(*group)
-        exact = (
-            df.select(*group, expr.alias("__v"))
-            .join(small, list(group), "left_semi")
-            .groupBy(*group)
-            .agg(F.countDistinct("__v").alias(f"__x_{name}"))
-        )
-        out = out.join(exact, list(group), "left")
-    return out.select(
-        *group, *[F.coalesce(F.col(f"__x_{n}"), F.col(n)).cast("bigint").alias(n) for n in targets]
-    )
+    return df.groupBy(*group).agg(*[F.countDistinct(expr).alias(name) for name, expr in targets.items()])
 
 
 def quantiles(df: DataFrame, group: Sequence[str], value: str, probs: Sequence[float], accuracy: int = 10_000) -> DataFrame:

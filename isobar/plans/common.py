@@ -14,7 +14,7 @@ from isobar.session import configure, load_table, run_folder
 def raw(spark: SparkSession, root: str) -> DataFrame:
     """The raw readings table, columns in declared order."""
     configure(spark)
-    return load_table(spark, root, "raw_weather").select(*W.RAW_COLUMNS)
+    return load_table(spark, root, "raw_weather", W.RAW_SCHEMA).select(*W.RAW_COLUMNS)
 
 
 def curated(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ source touches.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,16 +22,14 @@ from isobar.operators.merge import assert_unique_keys, merge_actions as merge_ac
 from isobar.plans.common import curate, curated, import_table, labelled, new_run, raw
 from isobar.sinks.tables import (
     discard_stage,
+    finish_rewrite,
     partition_filter,
-    partition_folder,
     read_table,
     replace_table,
-    rewrite_partitions,
+    rewrite_days,
     stage,
 )
 
-MAX_TOUCHED_DAYS = 100_000  # days are partitions; a source touching more is a full rebuild
-
 
 def today_readings(readings: DataFrame, as_of, tz: str = W.TIMEZONE) -> DataFrame:
     """Raw rows whose local day ``fecha`` is the clock's date in ``tz``.
@@ -51,22 +49,23 @@ def window_days(as_of, days_back: int, tz: str = W.TIMEZONE) -> list[str]:
     return [(d - timedelta(days=i)).isoformat() for i in range(days_back, -1, -1)]
 
 
-def build_rebuild_rows(readings: DataFrame, as_of=W.SAMPLE_CLOCK) -> DataFrame:
-    """The rows of a rebuilt curated table: today's newest versions, stamped and labelled."""
+def build_rebuild_rows(readings: DataFrame, as_of=None) -> DataFrame:
+    """The rows of a rebuilt curated table: today's newest versions, stamped and labelled.
+
+    ``as_of`` is the run's clock, by default now.
+    """
+    as_of = as_of or datetime.now(timezone.utc)
     return curate(today_readings(readings, as_of), as_of)
 
 
-def rebuild_table(spark: SparkSession, readings: DataFrame, path: str, as_of=W.SAMPLE_CLOCK) -> int:
+def rebuild_table(spark: SparkSession, readings: DataFrame, path: str, as_of=None) -> int:
     """Replace the curated table at ``path`` with today's rows (schema and rows)."""
     return replace_table(spark, build_rebuild_rows(readings, as_of), path, W.CURATED_SCHEMA, W.DAY)
 
 
 def _touched_days(df: DataFrame) -> list[str]:
     # The distinct partition values of a source: bounded by the number of days, not rows.
-    days = [r[0] for r in df.select(W.DAY).distinct().limit(MAX_TOUCHED_DAYS + 1).collect()]
-    if len(days) > MAX_TOUCHED_DAYS:
-        raise ValueError("source touches too many days for a partition upsert; rebuild instead")
-    return days
+    return [r[0] for r in df.select(W.DAY).distinct().collect()]
 
 
 def matching_partitions(spark: SparkSession, path: str, schema, source: DataFrame, days: list, keys=tuple(W.KEY)) -> list:
@@ -94,6 +93,7 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys=tuple(W
     then rewrites exactly those partitions. Every other day's files stay untouched;
     rerunning the same merge gives the same table. Returns the rows written.
     """
+    finish_rewrite(spark, path, W.DAY, W.CURATED_SCHEMA)
     assert_unique_keys(source, keys)
     staged_source_path = stage(source, path + "__source", W.DAY)
     src = read_table(spark, staged_source_path, W.CURATED_SCHEMA)
@@ -107,7 +107,7 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys=tuple(W
     merged_path = stage(merged, path, W.DAY)
     staged = read_table(spark, merged_path, W.CURATED_SCHEMA)
     n = staged.count()
-    rewrite_partitions(spark, staged, path, W.DAY, touched, W.CURATED_SCHEMA)
+    rewrite_days(spark, merged_path, path, W.DAY, touched, W.CURATED_SCHEMA)
     discard_stage(spark, merged_path)
     discard_stage(spark, staged_source_path)
     return n
@@ -116,12 +116,12 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys=tuple(W
 def replace_day(spark: SparkSession, day_rows: DataFrame, path: str, day: str) -> int:
     """Replace one ``fecha`` partition with ``day_rows``; other days stay untouched.
 
-    The day's folder is written as its own dataset, so an empty result empties the day.
+    An empty result empties the day.
     """
-    staged_path = stage(day_rows, path, W.DAY)
-    staged = read_table(spark, staged_path, W.CURATED_SCHEMA).where(F.col(W.DAY) == day)
-    n = staged.count()
-    staged.drop(W.DAY).write.mode("overwrite").parquet(partition_folder(path, W.DAY, day))
+    finish_rewrite(spark, path, W.DAY, W.CURATED_SCHEMA)
+    staged_path = stage(day_rows.where(F.col(W.DAY) == day), path, W.DAY)
+    n = read_table(spark, staged_path, W.CURATED_SCHEMA).count()
+    rewrite_days(spark, staged_path, path, W.DAY, [day], W.CURATED_SCHEMA)
     discard_stage(spark, staged_path)
     return n
 

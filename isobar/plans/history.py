@@ -10,7 +10,7 @@ from isobar import weather as W
 from isobar.functions.timeops import local_hour_instant, parse_stamp, to_utc_datetime
 from isobar.operators.dedup import latest_per_key
 from isobar.plans.common import curated, import_table, new_run, raw
-from isobar.sinks.tables import balanced, discard_stage, overwrite_partitions, read_table, rewrite_partitions, stage
+from isobar.sinks.tables import balanced, discard_stage, read_table, rewrite_days, stage
 
 LEAD_BUCKETS = [(0, "after"), (6, "0-6"), (12, "6-12"), (24, "12-24"), (48, "24-48")]
 
@@ -36,8 +36,9 @@ def forecast_version_scd(spark: SparkSession, root: str) -> DataFrame:
     folder = new_run(spark, "forecast_version_scd")
     path = f"{folder}/reading_versions"
     schema_cols = [*W.RAW_COLUMNS, "valid_to", "version_no", "is_current"]
-    balanced(version_intervals(raw(spark, root)), W.DAY).write.mode("overwrite").partitionBy(W.DAY).parquet(path)
-    return spark.read.parquet(path).select(*schema_cols)
+    versions = version_intervals(raw(spark, root))
+    balanced(versions, W.DAY).write.mode("overwrite").partitionBy(W.DAY).parquet(path)
+    return spark.read.schema(versions.schema).parquet(path).select(*schema_cols)
 
 
 def lead_bucket(lead_hours) -> F.Column:
@@ -113,10 +114,8 @@ def raw_compact_dedup(spark: SparkSession, root: str) -> DataFrame:
     path = import_table(spark, raw(spark, root), folder, "raw_weather", W.RAW_SCHEMA, W.DAY)
     compact = read_table(spark, path, W.RAW_SCHEMA).dropDuplicates()
     staged_path = stage(compact, path, W.DAY)
-    staged = read_table(spark, staged_path, W.RAW_SCHEMA)
-    # Compaction never empties a day, so every day is replaced by dynamic overwrite: a
-    # stop leaves each day either old (with duplicates) or compacted, both readable.
-    overwrite_partitions(staged, path, W.DAY)
+    days = [r[0] for r in read_table(spark, staged_path, W.RAW_SCHEMA).select(W.DAY).distinct().collect()]
+    rewrite_days(spark, staged_path, path, W.DAY, days, W.RAW_SCHEMA)
     discard_stage(spark, staged_path)
     return read_table(spark, path, W.RAW_SCHEMA)
 
@@ -134,9 +133,8 @@ def raw_purge_superseded(spark: SparkSession, root: str, as_of=W.SAMPLE_CLOCK, k
     old_days = [r[0] for r in old.select(W.DAY).distinct().collect()]
     kept = latest_per_key(old, W.KEY, W.VERSION)
     staged_path = stage(kept, path, W.DAY)
-    staged = read_table(spark, staged_path, W.RAW_SCHEMA)
     # A day whose rows all lost to versions stored under another day must end up empty.
-    rewrite_partitions(spark, staged, path, W.DAY, old_days, W.RAW_SCHEMA)
+    rewrite_days(spark, staged_path, path, W.DAY, old_days, W.RAW_SCHEMA)
     discard_stage(spark, staged_path)
     return read_table(spark, path, W.RAW_SCHEMA)
 

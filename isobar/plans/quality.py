@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from isobar import weather as W
 from isobar.functions.timeops import DAY_REGEX, LOCAL_HOUR_PATTERN, is_local_hour_label, parse_stamp
 from isobar.operators.sampling import bernoulli_sample_with_floor
-from isobar.operators.sketches import distinct_estimates, quantiles
+from isobar.operators.sketches import distinct_counts, quantiles
 from isobar.plans.common import curated, new_run, raw
 from isobar.sinks.tables import write_quarantine
 
@@ -166,9 +166,9 @@ def raw_consistency_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_keys_per_day(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct city-hours and cities per local day (HLL++, 1% RSD, exact when small)."""
+    """Distinct city-hours and cities per local day."""
     r = raw(spark, root).where(F.col("fecha").isNotNull())
-    return distinct_estimates(
+    return distinct_counts(
         r,
         ["fecha"],
         {"keys_est": F.struct("ciudad", "timestamp_hora"), "cities_est": F.col("ciudad")},

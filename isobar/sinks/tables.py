@@ -3,7 +3,11 @@
 No table format (Delta, Iceberg, Hudi) is assumed, so upserts and replaces are built
 from Spark's own writer modes:
 
-* append - ``mode("append")``; a rerun adds the rows again (see ``append_once``).
+* append - ``mode("append")``; a rerun adds the rows again .
+* day rewrite - the new rows are staged and a marker beside the table names them before
+  any day is touched. Spark deletes a day's folder before it renames the new one into
+  place, so a stop may leave a day missing; the next job that changes the table finishes
+  the marked rewrite first (see ``finish_rewrite``).
 * partition overwrite - ``partitionOverwriteMode=dynamic``: only the partitions that
   appear in the written rows are replaced; every other day's files stay untouched.
 * replace - stage the new rows in a sibling folder first, check them, and only then
@@ -123,10 +127,11 @@ def replace_table(
     The new rows are built and written to a staged copy first, so nothing old is
     dropped before they exist. A partitioned table then flips partition by partition:
     days in the new rows are replaced by dynamic overwrite, days absent from them are
-    emptied. At every moment each day holds either its old or its new rows, and a
-    rerun after a stop converges to the same table. An empty result leaves an empty,
+    emptied. After a stop the next change finishes the rewrite. An empty result leaves an empty,
     readable table.
     """
+    if partition_by:
+        finish_rewrite(spark, path, partition_by, schema)
     staged_path = stage(df, path, partition_by)
     staged = read_table(spark, staged_path, schema)
     n = staged.count()
@@ -134,7 +139,7 @@ def replace_table(
         touched = set(existing_partitions(spark, path, schema, partition_by))
         touched |= {r[0] for r in staged.select(partition_by).distinct().collect()}
         if touched:
-            rewrite_partitions(spark, staged, path, partition_by, touched, schema)
+            rewrite_days(spark, staged_path, path, partition_by, touched, schema)
         else:
             spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(partition_by).parquet(path)
     else:
@@ -192,3 +197,36 @@ def rewrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
     empty = spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != partition_by]))
     for value in set(touched) - present:
         empty.write.mode("overwrite").parquet(partition_folder(path, partition_by, value))
+
+
+MARKER = "staged string, value string"
+
+
+def rewrite_days(spark: SparkSession, staged_path: str, path: str, partition_by: str, touched, schema: T.StructType) -> None:
+    """Make the ``touched`` partitions hold exactly the staged rows, surviving a stop.
+
+    A marker table beside ``path`` first names the staged folder and the partitions; it is
+    emptied once all of them are in place.
+    """
+    pending = [(staged_path, None if v is None else str(v)) for v in touched]
+    spark.createDataFrame(pending, MARKER).coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}__rewrite")
+    finish_rewrite(spark, path, partition_by, schema)
+
+
+def finish_rewrite(spark: SparkSession, path: str, partition_by: str, schema: T.StructType) -> bool:
+    """Carry out the rewrite marked for the table at ``path``, if any; True if there was one.
+
+    Every job that reads a table in order to change it calls this first. Repeating a
+    rewrite gives the same partitions, so it does not matter where the last one stopped.
+    """
+    marker = f"{path.rstrip('/')}__rewrite"
+    try:
+        pending = spark.read.schema(MARKER).parquet(marker).collect()
+    except AnalysisException:
+        return False
+    if not pending:
+        return False
+    staged = read_table(spark, pending[0]["staged"], schema)
+    rewrite_partitions(spark, staged, path, partition_by, [r["value"] for r in pending], schema)
+    spark.createDataFrame([], MARKER).coalesce(1).write.mode("overwrite").parquet(marker)
+    return True

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from isobar import weather as W
 from isobar.functions.payload import decode, element_as, outcome
 from isobar.functions.timeops import split_date_hour
-from isobar.operators.joins import broadcast_if_small
 
 
 def classify(responses: DataFrame, variables: Sequence[str] = tuple(W.HOURLY_VARIABLES)) -> DataFrame:
@@ -98,7 +97,7 @@ def to_long(responses: DataFrame, variable_map: DataFrame) -> DataFrame:
     c = classify(responses.select("resp_id", "http_status", "body"), ())
     ok = c.where(F.col("outcome") == "ok").select("resp_id", F.col("__p.hourly.time").alias("time"), hourly.alias("h"))
     entries = ok.select("resp_id", "time", F.explode("h").alias("api_name", "arr_text"))
-    vm = broadcast_if_small(variable_map.select("api_name", "column_name").dropDuplicates(["api_name"]))
+    vm = variable_map.select("api_name", "column_name").dropDuplicates(["api_name"])
     mapped = entries.join(vm, "api_name").withColumn("arr", F.from_json("arr_text", "array<string>"))
     exploded = mapped.select("resp_id", "api_name", "column_name", "arr", F.posexplode("time").alias("pos", "time_text"))
     return exploded.select(

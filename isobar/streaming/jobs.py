@@ -114,8 +114,9 @@ def upsert_batch_guarded(spark: SparkSession, batch: DataFrame, path: str, schem
     Re-applying the same batch leaves the table unchanged.
     """
     from isobar.plans.curated import matching_partitions
-    from isobar.sinks.tables import partition_filter, rewrite_partitions
+    from isobar.sinks.tables import finish_rewrite, partition_filter, rewrite_days
 
+    finish_rewrite(spark, path, part, schema)
     batch_path = stage(latest_per_key(batch, W.KEY, W.VERSION), path + "__batch", part)
     staged_batch = read_table(spark, batch_path, schema)
     days = [r[0] for r in staged_batch.select(part).distinct().collect()]
@@ -134,8 +135,7 @@ def upsert_batch_guarded(spark: SparkSession, batch: DataFrame, path: str, schem
         target = existing.where(partition_filter(part, touched))
     merged = guarded_upsert(target, staged_batch, W.KEY, W.VERSION)
     merged_path = stage(merged, path, part)
-    staged = read_table(spark, merged_path, schema)
-    rewrite_partitions(spark, staged, path, part, touched, schema)
+    rewrite_days(spark, merged_path, path, part, touched, schema)
     discard_stage(spark, merged_path)
     discard_stage(spark, batch_path)
 

@@ -42,7 +42,7 @@ def test_upsert_is_idempotent_and_touches_only_source_days(spark, sf001, tmp_fol
     path = os.path.join(tmp_folder, "cur")
     curated(spark, sf001).write.partitionBy("fecha").parquet(path)
     before = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("fecha=")}
-    src = C.build_rebuild_rows(raw(spark, sf001))
+    src = C.build_rebuild_rows(raw(spark, sf001), W.SAMPLE_CLOCK)
     C.upsert_table(spark, src, path)
     once = sorted(map(tuple, read_table(spark, path, W.CURATED_SCHEMA).collect()), key=repr)
     after = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("fecha=")}
@@ -93,7 +93,7 @@ def test_rebuild_over_an_existing_table_drops_earlier_days(spark, sf001, tmp_fol
 
     path = os.path.join(tmp_folder, "cur")
     curated(spark, sf001).write.partitionBy("fecha").parquet(path)
-    n = C.rebuild_table(spark, raw(spark, sf001), path)
+    n = C.rebuild_table(spark, raw(spark, sf001), path, W.SAMPLE_CLOCK)
     t = read_table(spark, path, W.CURATED_SCHEMA)
     assert t.count() == n > 0
     assert {r.fecha for r in t.select("fecha").distinct().collect()} == {"2024-03-31"}
@@ -106,7 +106,7 @@ def test_rebuild_over_an_existing_table_drops_earlier_days(spark, sf001, tmp_fol
 def test_upsert_into_empty_table_equals_rebuild(spark, sf001, tmp_folder):
     from isobar.plans.common import raw
 
-    rows = C.build_rebuild_rows(raw(spark, sf001))
+    rows = C.build_rebuild_rows(raw(spark, sf001), W.SAMPLE_CLOCK)
     empty = os.path.join(tmp_folder, "empty")
     spark.createDataFrame([], W.CURATED_SCHEMA).write.partitionBy("fecha").parquet(empty)
     C.upsert_table(spark, rows, empty)
@@ -126,3 +126,41 @@ def test_newest_version_ignores_order_and_partitioning(spark, sf001, parts, seed
     base = latest_per_key(r, W.KEY, W.VERSION)
     shuffled = latest_per_key(r.orderBy(F.rand(seed)).repartition(parts), W.KEY, W.VERSION)
     assert base.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(base).count() == 0
+
+
+def test_next_upsert_finishes_a_rewrite_that_stopped_halfway(spark, sf001, tmp_folder, monkeypatch):
+    import shutil
+
+    from isobar.plans.common import curated, raw
+    from isobar.sinks import tables
+
+    path = os.path.join(tmp_folder, "cur")
+    curated(spark, sf001).write.partitionBy("fecha").parquet(path)
+    src = C.build_rebuild_rows(raw(spark, sf001), W.SAMPLE_CLOCK).limit(5).cache()
+    rows = lambda p: sorted(map(tuple, read_table(spark, p, W.CURATED_SCHEMA).collect()), key=repr)
+    whole = os.path.join(tmp_folder, "whole")
+    shutil.copytree(path, whole)
+    C.upsert_table(spark, src, whole)
+
+    def stop(*args):  # the day's old folder is gone, the new one not yet in place
+        shutil.rmtree(os.path.join(path, "fecha=2024-03-31"))
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(tables, "rewrite_partitions", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            C.upsert_table(spark, src, path)
+    C.upsert_table(spark, src, path)
+    assert rows(path) == rows(whole)
+
+
+def test_rebuild_without_a_clock_uses_today(spark, sf001):
+    from datetime import datetime
+    from zoneinfo import ZoneInfo
+
+    from isobar.plans.common import raw
+
+    today = datetime.now(ZoneInfo(W.TIMEZONE)).date().isoformat()
+    row = raw(spark, sf001).limit(1).withColumn("fecha", F.lit(today))
+    assert C.build_rebuild_rows(row).count() == 1
+    assert C.build_rebuild_rows(raw(spark, sf001)).count() == 0

@@ -27,7 +27,7 @@ def test_report_matches_reference_sql(spark, any_root, job, sql):
 
 
 @pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
-def test_distinct_estimates_within_five_percent(spark, data_dir, root_name):
+def test_distinct_counts_are_exact(spark, data_dir, root_name):
     root = f"{data_dir}/{root_name}"
     got = {r.fecha: (r.keys_est, r.cities_est) for r in Q.approx_distinct_keys_per_day(spark, root).collect()}
     exact = duck(root, "SELECT fecha, count(DISTINCT (ciudad, timestamp_hora)) k, count(DISTINCT ciudad) c "
@@ -99,11 +99,11 @@ def test_sample_size_per_large_city_within_bound(spark, data_dir):
 def test_small_counts_are_exact_even_when_another_count_is_large(spark):
     from pyspark.sql import functions as F
 
-    from isobar.operators.sketches import distinct_estimates
+    from isobar.operators.sketches import distinct_counts
 
     # Made-up rows: one day with 3 cities and 3000 distinct hours.
     df = spark.range(3000).select(
         F.lit("d").alias("fecha"), (F.col("id") % 3).cast("string").alias("ciudad"), F.col("id").cast("string").alias("h")
     )
-    r = distinct_estimates(df, ["fecha"], {"keys_est": F.struct("ciudad", "h"), "cities_est": F.col("ciudad")}).first()
+    r = distinct_counts(df, ["fecha"], {"keys_est": F.struct("ciudad", "h"), "cities_est": F.col("ciudad")}).first()
     assert r.cities_est == 3 and abs(r.keys_est - 3000) <= 150
