@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PAGE = 128
+PAGE = 512
 HITS = "query_id bigint, vec_id bigint, score bigint"
 
 
