@@ -62,7 +62,8 @@ def resample(docs: DataFrame, target: DataFrame, fraction: float = 0.8, seed: in
     """
     context = docs.sparkSession.sparkContext
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    marks = target.select("doc_id", F.lit(True).alias("target")).distinct()
+    # The target may be as large as the corpus, so it is never sent whole to every task.
+    marks = target.select("doc_id", F.lit(True).alias("target")).distinct().hint("merge")
     # Counts per slot of all texts and of the target; adding them up never moves a text.
     everything = docs.select(F.lit(False).alias("target"), "text").mapInArrow(_count, "slot bigint, raw bigint, target bigint")
     exemplary = docs.join(marks, "doc_id").select("target", "text").mapInArrow(_count, "slot bigint, raw bigint, target bigint")
