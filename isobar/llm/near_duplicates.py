@@ -3,9 +3,10 @@
 Sets of Jaccard similarity ``t`` or more differ in at most ``(1 - t) / (1 + t)`` of their
 joint size. If shingles are hashed into more groups than that, some group holds the same
 shingles in both sets. Documents therefore meet by the content of their groups, which no
-short common passage makes equal, and no link is lost. A tree over vectors of group counts
-then bounds the overlap of documents that met by the summed minima. What survives forms
-blocks, in which the exact sets decide.
+short common passage makes equal. Short documents use all groups, so no link is lost; long
+ones need only a fixed number of them, as differences hashed at random hardly ever reach
+every one. A tree over vectors of group counts then bounds the overlap of documents that
+met by the summed minima. What survives forms blocks, in which the exact sets decide.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from isobar.operators.components import connected_components
 from isobar.session import run_folder
 
 COUNT_GROUPS = 256
+# Meeting groups per size class. Each stays equal with a chance of at least 1/3 in two sets
+# that just link, so a link of long documents is missed with a chance below 1e-11.
+MEETING_GROUPS = 64
 LEAF = 16
 
 
@@ -60,10 +64,12 @@ def size_limits(most: int) -> list[int]:
 def meeting_keys(s: np.ndarray, limits: list[int], similarity: Fraction) -> np.ndarray:
     """Keys of a set: any two sets that are similar enough have at least one in common.
 
-    A set also takes the keys of the next size class if a partner may lie there. A group
-    that is empty on both sides proves nothing, hence the spare groups; the rare sets with
-    more empty groups than that add the keys of a prefix filter: the smallest shingles, of
-    which similar sets share one.
+    A set also takes the keys of the next size class if a partner may lie there, which
+    covers all partners for similarities from 2/3 up. A group that is empty on both sides
+    proves nothing, hence the spare groups; the rare sets with more empty groups than that
+    add the keys of a prefix filter: the smallest shingles, of which similar sets share one.
+    Sets that may differ in more than ``MEETING_GROUPS`` shingles are cut into as many
+    groups as that, and the first ``MEETING_GROUPS`` of these give the keys.
     """
     size = len(s)
     own = int(np.searchsorted(limits, size, "right")) - 1
@@ -74,15 +80,19 @@ def meeting_keys(s: np.ndarray, limits: list[int], similarity: Fraction) -> np.n
         most = limits[level + 1] - 1
         apart = int(2 * most * (1 - similarity) / (1 + similarity))
         spare = 1 + apart // 16 if apart else 0
-        groups = apart + 1 + spare
+        long = apart > MEETING_GROUPS
+        groups = apart if long else apart + 1 + spare
         group = ((s >> U64(32)) * U64(groups)) >> U64(32)  # grows with the hash, so groups are runs
-        first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
-        content = np.add.reduceat(mix(s), first)
-        keys.append(mix(content + mix(group[first] + U64((level + 1) << 32))))
-        if groups - len(first) > spare:
+        if long:
+            group = group[: np.searchsorted(group, U64(MEETING_GROUPS))]
+        first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if len(group) else np.zeros(0, np.int64)
+        if len(first):
+            content = np.add.reduceat(mix(s[: len(group)]), first)
+            keys.append(mix(content + mix(group[first] + U64((level + 1) << 32))))
+        if not long and groups - len(first) > spare:
             least = -(-similarity.numerator * size // similarity.denominator)
             keys.append(mix(s[: size - least + 1] + U64(level + 1)))
-    return np.concatenate(keys)
+    return np.concatenate(keys) if keys else np.zeros(0, U64)
 
 
 def group_counts(s: np.ndarray) -> np.ndarray:
