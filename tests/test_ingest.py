@@ -94,9 +94,14 @@ def test_truncate_replaces_table_and_empty_batch_keeps_it(spark, sf001, tmp_fold
     before = read_table(spark, path, W.RAW_SCHEMA).count()
     rep = I.ingest_batch(spark, resp.where(F.lit(False)), path, os.path.join(tmp_folder, "r0"), W.SAMPLE_CLOCK, "truncate")
     assert rep.batch_rows == 0 and read_table(spark, path, W.RAW_SCHEMA).count() == before
+    written = spark.read.parquet(os.path.join(tmp_folder, "r0", "report")).collect()
+    assert {tuple(r) for r in written} == {("batch", None, 0), ("table", None, before)}
     rep = I.ingest_batch(spark, resp, path, os.path.join(tmp_folder, "r1"), W.SAMPLE_CLOCK, "truncate")
     after = read_table(spark, path, W.RAW_SCHEMA)
     assert after.count() == rep.batch_rows > 0
+    written = spark.read.parquet(os.path.join(tmp_folder, "r1", "report"))
+    counts = {r.measure: r.n for r in written.groupBy("measure").agg(F.sum("n_rows").alias("n")).collect()}
+    assert counts == {m: rep.batch_rows for m in ("batch", "table", "city")}
     assert after.where(F.col("cargado_en_utc") != "2024-03-31T12:00:00").count() == 0
 
 
