@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 
 from isobar import weather as W
 from isobar.functions.bands import temperature_band
-from isobar.functions.geo import valid_coordinates
 from isobar.functions.timeops import clock, date_in_zone, duration_parts, split_date_hour
 from isobar.operators.dedup import latest_per_key
 from isobar.plans import curated as _curated
 from isobar.plans import ingest as _ingest
-from isobar.plans.common import curated, import_table, new_run, raw, table
+from isobar.plans.common import curated, new_run, raw, table
 from isobar.plans.curated import build_rebuild_rows, today_readings
 from isobar.plans.elapsed import trigger_diff_dates
 from isobar.plans.ingest import build_batch
 from isobar.sinks.catalog import append_to_table, ensure_database, ensure_table
-from isobar.sinks.tables import conform, write_json_snapshot
+from isobar.sinks.tables import conform, read_table, write_json_snapshot
 from isobar.sources import responses as R
 
 
@@ -121,22 +120,21 @@ def json_snapshot(spark: SparkSession, root: str, as_of=W.SAMPLE_CLOCK) -> DataF
 
 
 def write_append(spark: SparkSession, root: str, as_of=W.SAMPLE_CLOCK) -> DataFrame:
-    """Append an ingest batch to a catalog table: create the database and the partitioned
-    raw table if missing (over a copy of the raw table), insert, and read the table."""
+    """Append an ingest batch through a catalog table, created with its database if missing.
+
+    Returns the raw table's rows and the appended ones. The catalog entries last for the
+    run only; the table's files stay.
+    """
     folder = new_run(spark, "write_append")
     db = f"isobar_{folder.rsplit('-', 1)[-1]}"
-    location = import_table(spark, raw(spark, root), folder, "raw_weather", W.RAW_SCHEMA, W.DAY)
+    location = f"{folder}/raw_weather"
     ensure_database(spark, db, f"{folder}/catalog")
     ensure_table(spark, f"{db}.raw_weather", W.RAW_SCHEMA, W.DAY, location)
     rows, _ = build_batch(table(spark, root, "api_responses"), as_of)
     append_to_table(conform(rows, W.RAW_SCHEMA, W.REQUIRED_RAW_COLUMNS), f"{db}.raw_weather")
-    return spark.table(f"{db}.raw_weather").select(*W.RAW_COLUMNS)
-
-
-def valid_location_points(spark: SparkSession, root: str) -> DataFrame:
-    """Places whose coordinates can be requested."""
-    loc = table(spark, root, "locations")
-    return loc.where(valid_coordinates(F.col("lat"), F.col("lon"))).select("city", "lat", "lon")
+    spark.sql(f"DROP TABLE {db}.raw_weather")
+    spark.sql(f"DROP DATABASE {db}")
+    return raw(spark, root).unionByName(read_table(spark, location, W.RAW_SCHEMA))
 
 
 # --- reference SQL (DuckDB dialect) -------------------------------------------------

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from isobar import weather as W
 from isobar.functions.bands import temperature_band
 from isobar.functions.timeops import clock
 from isobar.operators.dedup import latest_per_key
 from isobar.session import configure, load_table, run_folder
+from isobar.sinks.tables import balanced, partition_filter
 
 
 def raw(spark: SparkSession, root: str) -> DataFrame:
@@ -48,13 +50,14 @@ def curate(readings: DataFrame, as_of) -> DataFrame:
     )
 
 
-def import_table(spark: SparkSession, df: DataFrame, folder: str, name: str, schema, partition_by: str) -> str:
-    """Copy an existing table into a partitioned Parquet folder the job then maintains."""
-    from isobar.sinks.tables import balanced
+def import_days(df: DataFrame, path: str, days) -> DataFrame:
+    """Copy the given days of a table to a partitioned folder, for a job to change there.
 
-    path = f"{folder}/{name}"
-    balanced(df, partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
-    return path
+    Returns the rows of all other days, read where they lie.
+    """
+    chosen = F.coalesce(partition_filter(W.DAY, days), F.lit(False))
+    balanced(df.where(chosen), W.DAY).write.partitionBy(W.DAY).parquet(path)
+    return df.where(~chosen)
 
 
 def new_run(spark: SparkSession, job: str) -> str:

@@ -19,7 +19,7 @@ from isobar import weather as W
 from isobar.functions.timeops import local_date_text, local_hour_text, to_utc_datetime
 from isobar.operators.dedup import latest_per_key
 from isobar.operators.merge import assert_unique_keys, merge_actions as merge_actions_frame, upsert
-from isobar.plans.common import curate, curated, import_table, labelled, new_run, raw
+from isobar.plans.common import curate, curated, import_days, labelled, new_run, raw
 from isobar.sinks.tables import (
     discard_stage,
     finish_rewrite,
@@ -68,8 +68,8 @@ def _touched_days(df: DataFrame) -> list[str]:
     return [r[0] for r in df.select(W.DAY).distinct().collect()]
 
 
-def matching_partitions(spark: SparkSession, path: str, schema, source: DataFrame, days: list, keys=tuple(W.KEY)) -> list:
-    """Partitions of the table at ``path`` to rewrite for ``source``: its own days plus any
+def matching_partitions(target: DataFrame, source: DataFrame, days: list, keys=tuple(W.KEY)) -> list:
+    """Partitions of ``target`` to rewrite for ``source``: its own days plus any
     other day holding one of its keys (a row whose ``fecha`` disagrees with its hour).
 
     The search outside ``days`` reads only key columns and carries the source's hour
@@ -78,7 +78,7 @@ def matching_partitions(spark: SparkSession, path: str, schema, source: DataFram
     lo, hi = source.agg(F.min(W.HOUR), F.max(W.HOUR)).first()
     if lo is None:
         return list(days)
-    others = read_table(spark, path, schema).where(
+    others = target.where(
         F.col(W.HOUR).between(lo, hi) & ~F.coalesce(partition_filter(W.DAY, days), F.lit(False))
     ).select(*keys, W.DAY)
     stray = others.join(source.select(*keys), list(keys), "left_semi").select(W.DAY).distinct().collect()
@@ -101,8 +101,9 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys=tuple(W
     if not days:
         discard_stage(spark, staged_source_path)
         return 0
-    touched = matching_partitions(spark, path, W.CURATED_SCHEMA, src, days, keys)
-    target_days = read_table(spark, path, W.CURATED_SCHEMA).where(partition_filter(W.DAY, touched))
+    target = read_table(spark, path, W.CURATED_SCHEMA)
+    touched = matching_partitions(target, src, days, keys)
+    target_days = target.where(partition_filter(W.DAY, touched))
     merged = upsert(target_days, src, list(keys))
     merged_path = stage(merged, path, W.DAY)
     staged = read_table(spark, merged_path, W.CURATED_SCHEMA)
@@ -137,32 +138,36 @@ def curated_rebuild(spark: SparkSession, root: str, as_of=W.SAMPLE_CLOCK) -> Dat
     return read_table(spark, path, W.CURATED_SCHEMA)
 
 
+def _merged(spark: SparkSession, target: DataFrame, source: DataFrame, job: str) -> DataFrame:
+    """``target`` after an upsert of ``source``; only the days that change are copied."""
+    folder = new_run(spark, job)
+    path = f"{folder}/curated_weather"
+    source = read_table(spark, stage(source, f"{folder}/source", W.DAY), W.CURATED_SCHEMA)
+    others = import_days(target, path, matching_partitions(target, source, _touched_days(source)))
+    upsert_table(spark, source, path)
+    return read_table(spark, path, W.CURATED_SCHEMA).unionByName(others)
+
+
 def curated_upsert(spark: SparkSession, root: str, as_of=W.SAMPLE_CLOCK) -> DataFrame:
     """Merge today's newest raw versions into the curated table by (ciudad, timestamp_hora)."""
-    folder = new_run(spark, "curated_upsert")
-    path = import_table(spark, curated(spark, root), folder, "curated_weather", W.CURATED_SCHEMA, W.DAY)
-    upsert_table(spark, build_rebuild_rows(raw(spark, root), as_of), path)
-    return read_table(spark, path, W.CURATED_SCHEMA)
+    return _merged(spark, curated(spark, root), build_rebuild_rows(raw(spark, root), as_of), "curated_upsert")
 
 
 def curated_backfill(spark: SparkSession, root: str, as_of=W.SAMPLE_CLOCK, days_back: int = 3) -> DataFrame:
     """Upsert the newest version of every reading of the last ``days_back`` local days too,
     so late corrections reach the curated table."""
-    folder = new_run(spark, "curated_backfill")
-    path = import_table(spark, curated(spark, root), folder, "curated_weather", W.CURATED_SCHEMA, W.DAY)
     days = window_days(as_of, days_back)
     source = curate(raw(spark, root).where(F.col(W.DAY).isin(days)), as_of)
-    upsert_table(spark, source, path)
-    return read_table(spark, path, W.CURATED_SCHEMA)
+    return _merged(spark, curated(spark, root), source, "curated_backfill")
 
 
 def curated_day_replace(spark: SparkSession, root: str, day: str = "2024-03-25", as_of=W.SAMPLE_CLOCK) -> DataFrame:
     """Replace one local day of the curated table with that day's newest raw versions."""
-    folder = new_run(spark, "curated_day_replace")
-    path = import_table(spark, curated(spark, root), folder, "curated_weather", W.CURATED_SCHEMA, W.DAY)
+    path = f"{new_run(spark, 'curated_day_replace')}/curated_weather"
+    others = import_days(curated(spark, root), path, [day])
     rows = curate(raw(spark, root).where(F.col(W.DAY) == day), as_of)
     replace_day(spark, rows, path, day)
-    return read_table(spark, path, W.CURATED_SCHEMA)
+    return read_table(spark, path, W.CURATED_SCHEMA).unionByName(others)
 
 
 def curated_full_rebuild(spark: SparkSession, root: str, as_of=W.SAMPLE_CLOCK) -> DataFrame:

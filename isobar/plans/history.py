@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from isobar import weather as W
 from isobar.functions.timeops import local_hour_instant, parse_stamp, to_utc_datetime
 from isobar.operators.dedup import latest_per_key
-from isobar.plans.common import curated, import_table, new_run, raw
-from isobar.sinks.tables import balanced, discard_stage, read_table, rewrite_days, stage
+from isobar.plans.common import curated, import_days, new_run, raw
+from isobar.sinks.tables import balanced, discard_stage, finish_rewrite, read_table, rewrite_days, stage
 
 LEAD_BUCKETS = [(0, "after"), (6, "0-6"), (12, "6-12"), (24, "12-24"), (48, "24-48")]
 
@@ -108,18 +108,25 @@ def reading_anomaly_scores(spark: SparkSession, root: str, min_n: int = 5, z_lim
 def raw_compact_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the raw table with each distinct row once (every distinct version stays).
 
-    The compacted rows are staged in full before any day is replaced.
+    The compacted table is written to a new folder, so the old one stays readable
+    whenever the job stops.
     """
-    folder = new_run(spark, "raw_compact_dedup")
-    path = import_table(spark, raw(spark, root), folder, "raw_weather", W.RAW_SCHEMA, W.DAY)
-    compact = read_table(spark, path, W.RAW_SCHEMA).dropDuplicates()
-    staged_path = stage(compact, path, W.DAY)
-    days = [r[0] for r in read_table(spark, staged_path, W.RAW_SCHEMA).select(W.DAY).distinct().collect()]
-    rewrite_days(spark, staged_path, path, W.DAY, days, W.RAW_SCHEMA)
-    discard_stage(spark, staged_path)
+    path = f"{new_run(spark, 'raw_compact_dedup')}/raw_weather"
+    balanced(raw(spark, root).dropDuplicates(), W.DAY).write.partitionBy(W.DAY).parquet(path)
     return read_table(spark, path, W.RAW_SCHEMA)
 
 
+def purge_days(spark: SparkSession, path: str, horizon: str) -> None:
+    """Keep only the newest version of each reading on the table's days before ``horizon``."""
+    finish_rewrite(spark, path, W.DAY, W.RAW_SCHEMA)
+    old = read_table(spark, path, W.RAW_SCHEMA).where(F.col(W.DAY) < F.lit(horizon))
+    old_days = [r[0] for r in old.select(W.DAY).distinct().collect()]
+    staged_path = stage(latest_per_key(old, W.KEY, W.VERSION), path, W.DAY)
+    # A day whose rows all lost to versions stored under another day must end up empty.
+    rewrite_days(spark, staged_path, path, W.DAY, old_days, W.RAW_SCHEMA)
+    discard_stage(spark, staged_path)
+
+
 def raw_purge_superseded(spark: SparkSession, root: str, as_of=W.SAMPLE_CLOCK, keep_days: int = 7) -> DataFrame:
     """On local days older than the horizon keep only the newest version of each reading;
     recent days (and rows without a day) stay whole. Only older partitions are rewritten."""
@@ -127,16 +134,12 @@ def raw_purge_superseded(spark: SparkSession, root: str, as_of=W.SAMPLE_CLOCK, k
     from zoneinfo import ZoneInfo
 
     horizon = (to_utc_datetime(as_of).astimezone(ZoneInfo(W.TIMEZONE)).date() - timedelta(days=keep_days)).isoformat()
-    folder = new_run(spark, "raw_purge_superseded")
-    path = import_table(spark, raw(spark, root), folder, "raw_weather", W.RAW_SCHEMA, W.DAY)
-    old = read_table(spark, path, W.RAW_SCHEMA).where(F.col(W.DAY) < F.lit(horizon))
-    old_days = [r[0] for r in old.select(W.DAY).distinct().collect()]
-    kept = latest_per_key(old, W.KEY, W.VERSION)
-    staged_path = stage(kept, path, W.DAY)
-    # A day whose rows all lost to versions stored under another day must end up empty.
-    rewrite_days(spark, staged_path, path, W.DAY, old_days, W.RAW_SCHEMA)
-    discard_stage(spark, staged_path)
-    return read_table(spark, path, W.RAW_SCHEMA)
+    path = f"{new_run(spark, 'raw_purge_superseded')}/raw_weather"
+    readings = raw(spark, root)
+    old_days = readings.where(F.col(W.DAY) < F.lit(horizon)).select(W.DAY).distinct().collect()
+    recent = import_days(readings, path, [r[0] for r in old_days])
+    purge_days(spark, path, horizon)
+    return read_table(spark, path, W.RAW_SCHEMA).unionByName(recent)
 
 
 def pack_payloads(cur: DataFrame) -> DataFrame:

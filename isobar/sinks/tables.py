@@ -3,7 +3,7 @@
 No table format (Delta, Iceberg, Hudi) is assumed, so upserts and replaces are built
 from Spark's own writer modes:
 
-* append - ``mode("append")``; a rerun adds the rows again .
+* append - ``mode("append")``; a rerun adds the rows again.
 * day rewrite - the new rows are staged and a marker beside the table names them before
   any day is touched. Spark deletes a day's folder before it renames the new one into
   place, so a stop may leave a day missing; the next job that changes the table finishes
@@ -11,8 +11,7 @@ from Spark's own writer modes:
 * partition overwrite - ``partitionOverwriteMode=dynamic``: only the partitions that
   appear in the written rows are replaced; every other day's files stay untouched.
 * replace - stage the new rows in a sibling folder first, check them, and only then
-  overwrite the table from the staged copy, so nothing is dropped before the new rows
-  exist and a rerun after a stop converges to the same table.
+  overwrite the whole table from the staged copy in one write, under the same marker.
 """
 
 from __future__ import annotations
@@ -89,15 +88,6 @@ def stage(df: DataFrame, path: str, partition_by: str | None = None) -> str:
     return staged
 
 
-def existing_partitions(spark: SparkSession, path: str, schema: T.StructType, partition_by: str) -> list:
-    """Partition values currently holding rows in the table at ``path`` (none if absent)."""
-    try:
-        current = read_table(spark, path, schema)
-    except AnalysisException:
-        return []
-    return [r[0] for r in current.select(partition_by).distinct().collect()]
-
-
 def discard_stage(spark: SparkSession, staged_path: str) -> None:
     """Delete a folder made by :func:`stage` in this run, once its rows are written.
 
@@ -125,25 +115,15 @@ def replace_table(
     """Replace a table's rows (and schema) with ``df``; returns the new row count.
 
     The new rows are built and written to a staged copy first, so nothing old is
-    dropped before they exist. A partitioned table then flips partition by partition:
-    days in the new rows are replaced by dynamic overwrite, days absent from them are
-    emptied. After a stop the next change finishes the rewrite. An empty result leaves an empty,
-    readable table.
+    dropped before they exist. One write then replaces all partitions, however many the
+    old table had. After a stop the next change finishes it. An empty result leaves an
+    empty, readable table.
     """
-    if partition_by:
-        finish_rewrite(spark, path, partition_by, schema)
+    finish_rewrite(spark, path, partition_by, schema)
     staged_path = stage(df, path, partition_by)
-    staged = read_table(spark, staged_path, schema)
-    n = staged.count()
-    if partition_by:
-        touched = set(existing_partitions(spark, path, schema, partition_by))
-        touched |= {r[0] for r in staged.select(partition_by).distinct().collect()}
-        if touched:
-            rewrite_days(spark, staged_path, path, partition_by, touched, schema)
-        else:
-            spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(partition_by).parquet(path)
-    else:
-        balanced(staged, None).write.mode("overwrite").parquet(path)
+    n = read_table(spark, staged_path, schema).count()
+    _mark(spark, path, [(staged_path, None, True)])
+    finish_rewrite(spark, path, partition_by, schema)
     discard_stage(spark, staged_path)
     return n
 
@@ -199,7 +179,11 @@ def rewrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_
         empty.write.mode("overwrite").parquet(partition_folder(path, partition_by, value))
 
 
-MARKER = "staged string, value string"
+MARKER = "staged string, value string, whole boolean"
+
+
+def _mark(spark: SparkSession, path: str, pending: list[tuple]) -> None:
+    spark.createDataFrame(pending, MARKER).coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}__rewrite")
 
 
 def rewrite_days(spark: SparkSession, staged_path: str, path: str, partition_by: str, touched, schema: T.StructType) -> None:
@@ -208,12 +192,11 @@ def rewrite_days(spark: SparkSession, staged_path: str, path: str, partition_by:
     A marker table beside ``path`` first names the staged folder and the partitions; it is
     emptied once all of them are in place.
     """
-    pending = [(staged_path, None if v is None else str(v)) for v in touched]
-    spark.createDataFrame(pending, MARKER).coalesce(1).write.mode("overwrite").parquet(f"{path.rstrip('/')}__rewrite")
+    _mark(spark, path, [(staged_path, None if v is None else str(v), False) for v in touched])
     finish_rewrite(spark, path, partition_by, schema)
 
 
-def finish_rewrite(spark: SparkSession, path: str, partition_by: str, schema: T.StructType) -> bool:
+def finish_rewrite(spark: SparkSession, path: str, partition_by: str | None, schema: T.StructType) -> bool:
     """Carry out the rewrite marked for the table at ``path``, if any; True if there was one.
 
     Every job that reads a table in order to change it calls this first. Repeating a
@@ -227,6 +210,10 @@ def finish_rewrite(spark: SparkSession, path: str, partition_by: str, schema: T.
     if not pending:
         return False
     staged = read_table(spark, pending[0]["staged"], schema)
-    rewrite_partitions(spark, staged, path, partition_by, [r["value"] for r in pending], schema)
-    spark.createDataFrame([], MARKER).coalesce(1).write.mode("overwrite").parquet(marker)
+    if pending[0]["whole"]:
+        w = balanced(staged, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (w.partitionBy(partition_by) if partition_by else w).parquet(path)
+    else:
+        rewrite_partitions(spark, staged, path, partition_by, [r["value"] for r in pending], schema)
+    _mark(spark, path, [])
     return True

@@ -11,10 +11,9 @@ result would fetch again.
 
 from __future__ import annotations
 
-import json
-import urllib.error
+import http.client
+import threading
 import urllib.parse
-import urllib.request
 from collections.abc import Iterator
 
 import pandas as pd
@@ -42,34 +41,48 @@ RESPONSE_SCHEMA = T.StructType(
 REQUEST_PARAMS = ["latitude", "longitude", "hourly", "start_date", "end_date", "timezone", "wind_speed_unit"]
 
 
-class UrllibTransport:
-    """GET with an ``Accept: application/json`` header and a timeout, no API key.
-
-    Returns ``(status, body, error)``; raises nothing. ``status`` is None when no
-    response arrived (timeout, reset, DNS failure).
-    """
+class HttpTransport:
+    """Where requests go. Executors call ``open`` once per partition for a session."""
 
     def __init__(self, base_url: str = W.API_BASE_URL, timeout_s: float = W.REQUEST_TIMEOUT_S):
         self.base_url = base_url
         self.timeout_s = timeout_s
 
-    def open(self):
-        return self
+    def open(self) -> HttpSession:
+        return HttpSession(self.base_url, self.timeout_s)
 
-    def close(self) -> None:
-        pass
+
+class HttpSession:
+    """GET for JSON with a timeout, no API key; each thread keeps its connection open."""
+
+    def __init__(self, base_url: str, timeout_s: float):
+        self.url = urllib.parse.urlsplit(base_url)
+        self.timeout_s = timeout_s
+        self.connections: dict[int, http.client.HTTPConnection] = {}
+
+    def _connection(self) -> http.client.HTTPConnection:
+        kind = http.client.HTTPSConnection if self.url.scheme == "https" else http.client.HTTPConnection
+        return self.connections.setdefault(threading.get_ident(), kind(self.url.netloc, timeout=self.timeout_s))
 
     def get(self, params: dict) -> tuple[int | None, str | None, str | None]:
-        url = f"{self.base_url}?{urllib.parse.urlencode(params)}"
-        req = urllib.request.Request(url, headers={"Accept": "application/json"})
+        """``(status, body, error)``; the status is None when no response arrived."""
+        connection = self._connection()
+        reused = connection.sock is not None
         try:
-            with urllib.request.urlopen(req, timeout=self.timeout_s) as resp:
-                return resp.status, resp.read().decode("utf-8", errors="replace"), None
-        except urllib.error.HTTPError as exc:
-            body = exc.read().decode("utf-8", errors="replace") if exc.fp else None
-            return exc.code, body, f"HTTP error: {exc}"
-        except Exception as exc:  # timeouts, resets, DNS: the request gets no response
+            connection.request("GET", f"{self.url.path}?{urllib.parse.urlencode(params)}", headers={"Accept": "application/json"})
+            response = connection.getresponse()
+            body = response.read().decode("utf-8", errors="replace")
+        except (http.client.HTTPException, OSError) as exc:
+            connection.close()  # the next request connects anew
+            if reused and isinstance(exc, ConnectionError):  # the server had closed the idle connection
+                return self.get(params)
             return None, None, f"{type(exc).__name__}: {exc}"
+        error = None if response.status == 200 else f"HTTP error: {response.status} {response.reason}"
+        return response.status, body, error
+
+    def close(self) -> None:
+        for connection in self.connections.values():
+            connection.close()
 
 
 def _fetch_partition(transport, in_flight: int):
@@ -116,16 +129,11 @@ def fetch_responses(requests: DataFrame, transport=None, parallelism: int = 8, i
     At most ``parallelism * in_flight`` requests are open at once: ``parallelism`` tasks,
     each overlapping ``in_flight`` blocking calls on its own transport session.
     """
-    transport = transport or UrllibTransport()
+    transport = transport or HttpTransport()
     reqs = requests.repartition(parallelism)
     return reqs.mapInPandas(_fetch_partition(transport, in_flight), RESPONSE_SCHEMA)
 
 
-def error_body(reason: str) -> str:
-    """Body the API sends with an error status."""
-    return json.dumps({"error": True, "reason": reason})
-
-
 def fetch_and_land(spark, requests: DataFrame, path: str, transport=None, parallelism: int = 8, in_flight: int = 4) -> DataFrame:
     """Fetch every request once, land the responses as Parquet at ``path`` and return
     them read back (with a stable ``resp_id``), so later steps never fetch again."""

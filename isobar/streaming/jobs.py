@@ -16,8 +16,9 @@ from isobar.functions.timeops import parse_stamp
 from isobar.operators.dedup import latest_per_key
 from isobar.operators.islands import bucketed_gap_sessions
 from isobar.operators.merge import guarded_upsert
-from isobar.plans.common import curated, import_table, new_run
-from isobar.sinks.tables import discard_stage, read_table, stage
+from isobar.plans.common import curated, import_days, new_run, raw
+from isobar.plans.curated import matching_partitions
+from isobar.sinks.tables import balanced, discard_stage, finish_rewrite, partition_filter, read_table, rewrite_days, stage
 from isobar.sources import responses as R
 from isobar.sources.http import RESPONSE_SCHEMA
 from isobar.streaming.common import (
@@ -77,24 +78,36 @@ def stream_ingest_responses(spark: SparkSession, root: str) -> DataFrame:
 # --- exact dedup --------------------------------------------------------------------
 
 
+PASSED_SCHEMA = T.StructType(W.RAW_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
+
+
 def dedup_stream(raw_stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Pass each distinct raw row once, however far apart its copies arrive.
 
-    Streaming ``dropDuplicates`` over all columns keeps every row seen so far in the
-    state store (use the RocksDB provider at scale); without a watermark nothing is
-    ever forgotten, which is what "however late" requires.
+    The sink itself remembers what has passed: each micro-batch is compared with the rows
+    that earlier ones wrote for the same days. A retried batch replaces its own output.
     """
-    return _trigger(
-        raw_stream.dropDuplicates().writeStream.format("parquet").partitionBy(W.DAY).option("checkpointLocation", checkpoint),
-        available_now,
-    ).start(sink)
+
+    def apply(df: DataFrame, batch_id: int) -> None:
+        spark, rows = df.sparkSession, df.select(*W.RAW_COLUMNS)
+        days = [r[0] for r in rows.select(W.DAY).distinct().collect()]
+        try:
+            passed = spark.read.schema(PASSED_SCHEMA).parquet(sink)
+        except AnalysisException:  # the first batch
+            passed = spark.createDataFrame([], PASSED_SCHEMA)
+        passed = passed.where((F.col("batch_id") < batch_id) & partition_filter(W.DAY, days))
+        fresh = rows.subtract(passed.select(*W.RAW_COLUMNS))
+        balanced(fresh, W.DAY).write.mode("overwrite").partitionBy(W.DAY).parquet(f"{sink}/batch_id={batch_id}")
+
+    return _trigger(raw_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), available_now).start()
 
 
 def stream_raw_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct raw rows, as a stream over the raw table lets them pass."""
     folder = new_run(spark, "stream_raw_dedup")
     src = read_stream(spark, table_pattern(root, "raw_weather"), W.RAW_SCHEMA)
     run_available(dedup_stream(src, f"{folder}/raw_dedup", f"{folder}/checkpoint"))
-    return spark.read.schema(W.RAW_SCHEMA).parquet(f"{folder}/raw_dedup").select(*W.RAW_COLUMNS)
+    return spark.read.schema(PASSED_SCHEMA).parquet(f"{folder}/raw_dedup").select(*W.RAW_COLUMNS)
 
 
 # --- newest version per key and curated upserts --------------------------------------
@@ -113,9 +126,6 @@ def upsert_batch_guarded(spark: SparkSession, batch: DataFrame, path: str, schem
     first on equal stamps), staged, and written back partition by partition.
     Re-applying the same batch leaves the table unchanged.
     """
-    from isobar.plans.curated import matching_partitions
-    from isobar.sinks.tables import finish_rewrite, partition_filter, rewrite_days
-
     finish_rewrite(spark, path, part, schema)
     batch_path = stage(latest_per_key(batch, W.KEY, W.VERSION), path + "__batch", part)
     staged_batch = read_table(spark, batch_path, schema)
@@ -131,7 +141,7 @@ def upsert_batch_guarded(spark: SparkSession, batch: DataFrame, path: str, schem
         touched = days
         target = spark.createDataFrame([], schema)
     else:
-        touched = matching_partitions(spark, path, schema, staged_batch, days) if part == W.DAY else days
+        touched = matching_partitions(existing, staged_batch, days) if part == W.DAY else days
         target = existing.where(partition_filter(part, touched))
     merged = guarded_upsert(target, staged_batch, W.KEY, W.VERSION)
     merged_path = stage(merged, path, part)
@@ -184,10 +194,13 @@ def curated_upsert_stream(spark: SparkSession, raw_stream: DataFrame, curated_pa
 
 def stream_curated_upsert(spark: SparkSession, root: str) -> DataFrame:
     folder = new_run(spark, "stream_curated_upsert")
-    path = import_table(spark, curated(spark, root), folder, "curated_weather", W.CURATED_SCHEMA, W.DAY)
+    path, target = f"{folder}/curated_weather", curated(spark, root)
+    loaded = raw(spark, root)
+    days = [r[0] for r in loaded.select(W.DAY).distinct().collect()]
+    others = import_days(target, path, matching_partitions(target, loaded, days))
     src = read_stream(spark, table_pattern(root, "raw_weather"), W.RAW_SCHEMA)
     run_available(curated_upsert_stream(spark, src, path, f"{folder}/checkpoint"))
-    return read_table(spark, path, W.CURATED_SCHEMA)
+    return read_table(spark, path, W.CURATED_SCHEMA).unionByName(others)
 
 
 # --- windowed counts, sessions, alerts ------------------------------------------------

@@ -99,7 +99,7 @@ def test_rebuild_over_an_existing_table_drops_earlier_days(spark, sf001, tmp_fol
     assert {r.fecha for r in t.select("fecha").distinct().collect()} == {"2024-03-31"}
     first = sorted(map(repr, t.collect()))
     # a rerun converges to the same rows
-    C.rebuild_table(spark, raw(spark, sf001), path)
+    C.rebuild_table(spark, raw(spark, sf001), path, W.SAMPLE_CLOCK)
     assert sorted(map(repr, read_table(spark, path, W.CURATED_SCHEMA).collect())) == first
 
 
@@ -111,7 +111,7 @@ def test_upsert_into_empty_table_equals_rebuild(spark, sf001, tmp_folder):
     spark.createDataFrame([], W.CURATED_SCHEMA).write.partitionBy("fecha").parquet(empty)
     C.upsert_table(spark, rows, empty)
     rebuilt = os.path.join(tmp_folder, "rebuilt")
-    C.rebuild_table(spark, raw(spark, sf001), rebuilt)
+    C.rebuild_table(spark, raw(spark, sf001), rebuilt, W.SAMPLE_CLOCK)
     a = read_table(spark, empty, W.CURATED_SCHEMA)
     b = read_table(spark, rebuilt, W.CURATED_SCHEMA)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -164,3 +164,9 @@ def test_rebuild_without_a_clock_uses_today(spark, sf001):
     row = raw(spark, sf001).limit(1).withColumn("fecha", F.lit(today))
     assert C.build_rebuild_rows(row).count() == 1
     assert C.build_rebuild_rows(raw(spark, sf001)).count() == 0
+
+
+def test_upsert_job_writes_only_the_days_it_changes(spark, sf001):
+    got = C.curated_upsert(spark, sf001)
+    written = {f.split("fecha=")[1].split("/")[0] for f in got.inputFiles() if "fecha=" in f}
+    assert written == {"2024-03-31"}

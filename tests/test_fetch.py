@@ -44,3 +44,38 @@ def test_each_request_lands_once_with_its_own_outcome(spark, tmp_folder):
     assert all(got[f"p{i}"] == (200, False, True) for i in range(3, 8))
     landed = spark.read.parquet(f"{tmp_folder}/landed")
     assert landed.count() == 8 and landed.select(F.countDistinct("resp_id")).first()[0] == 8
+
+
+def test_a_session_keeps_its_connection_and_replaces_a_closed_one(monkeypatch):
+    import http.client
+    from types import SimpleNamespace
+
+    from isobar.sources.http import HttpTransport
+
+    log = []
+
+    class MadeUpConnection:
+        """Stands in for a connection that the server closes after two answers."""
+
+        def __init__(self, host, timeout):
+            self.sock, self.answers = None, 0
+
+        def request(self, method, target, headers):
+            if self.sock is None:
+                log.append("connect")
+                self.sock, self.answers = object(), 0
+            if self.answers == 2:
+                raise http.client.RemoteDisconnected("closed")
+            self.answers += 1
+            log.append(target)
+
+        def getresponse(self):
+            return SimpleNamespace(status=200, reason="OK", read=lambda: b"{}")
+
+        def close(self):
+            self.sock = None
+
+    monkeypatch.setattr(http.client, "HTTPSConnection", MadeUpConnection)
+    session = HttpTransport("https://api.example/v1").open()
+    assert [session.get({"n": i}) for i in range(3)] == [(200, "{}", None)] * 3
+    assert log == ["connect", "/v1?n=0", "/v1?n=1", "connect", "/v1?n=2"]

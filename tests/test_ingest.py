@@ -18,6 +18,7 @@ CASES = [
     (I.response_status_summary, I.RESPONSE_STATUS_SUMMARY_SQL),
     (I.latest_response_per_request, I.LATEST_RESPONSE_PER_REQUEST_SQL),
     (I.weather_ingest, I.WEATHER_INGEST_ROWS_SQL),
+    (I.raw_load_truncate, I.WEATHER_INGEST_ROWS_SQL),
 ]
 
 
@@ -132,10 +133,16 @@ def test_resume_writes_exactly_the_missing_rows(spark, sf001, tmp_folder):
     resp = spark.read.parquet(f"{sf001}/api_responses.parquet")
     rows, _ = I.build_batch(resp, W.SAMPLE_CLOCK)
     batch = rows.cache()
+    # Another load left an equal row with the same stamp before this run.
+    batch.limit(1).write.mode("append").partitionBy("fecha").parquet(path)
+    other = read_table(spark, path, W.RAW_SCHEMA).where(F.col("cargado_en_utc") == "2024-03-31T12:00:00").collect()
+    run = os.path.join(tmp_folder, "run")
+    I.rows_before(spark, batch, path, run, "2024-03-31T12:00:00")
     # a stopped attempt that wrote about half of the batch
     batch.sample(fraction=0.5, seed=3).write.mode("append").partitionBy("fecha").parquet(path)
-    I.resume_ingest(spark, batch, path, "2024-03-31T12:00:00")
-    I.resume_ingest(spark, batch, path, "2024-03-31T12:00:00")
+    I.resume_ingest(spark, batch, path, run, "2024-03-31T12:00:00")
+    assert I.resume_ingest(spark, batch, path, run, "2024-03-31T12:00:00") == 0
+    batch = batch.unionByName(spark.createDataFrame(other, W.RAW_SCHEMA))
     t = read_table(spark, path, W.RAW_SCHEMA)
     mine = t.where(F.col("cargado_en_utc") == "2024-03-31T12:00:00")
     assert mine.exceptAll(batch).count() == 0 and batch.exceptAll(mine).count() == 0

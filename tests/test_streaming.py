@@ -109,3 +109,12 @@ def test_counts_and_sessions_over_many_batches(spark, sf001, tmp_folder):
     run_available(S.load_times_stream(src, os.path.join(tmp_folder, "l"), os.path.join(tmp_folder, "ck2")))
     sessions = S.sessions_from_loads(read_partials(spark, os.path.join(tmp_folder, "l"), S.LOAD_TIMES_SCHEMA))
     assert_same(sessions, sf001, S.LOAD_SESSIONS_SQL)
+
+
+def test_dedup_over_many_batches_passes_each_row_once(spark, sf001, tmp_folder):
+    r = raw(spark, sf001)
+    land = _landing(spark, r.unionByName(r), os.path.join(tmp_folder, "land"), parts=4)
+    src = read_stream(spark, f"{land}/*/*.parquet", W.RAW_SCHEMA, max_files_per_trigger=1)
+    sink = os.path.join(tmp_folder, "sink")
+    run_available(S.dedup_stream(src, sink, os.path.join(tmp_folder, "ck")))
+    assert_same(spark.read.schema(S.PASSED_SCHEMA).parquet(sink).drop("batch_id"), sf001, S.DISTINCT_RAW_ROWS_SQL)
