@@ -26,6 +26,8 @@ def ensure_table(
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{parts}{where}")
     if partition_by:
+        if location:  # appending nothing makes a missing folder and leaves an existing one as it is
+            spark.createDataFrame([], schema).write.mode("append").partitionBy(partition_by).parquet(location)
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
