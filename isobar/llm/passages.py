@@ -62,34 +62,21 @@ def chain(anchors: list[tuple[int, int]], width: int, gap_cost: float, most_gap:
     """Split matches (at, first) into the best chains that advance on both sides.
 
     A chain earns up to ``width`` words a match and pays ``gap_cost`` per word skipped on
-    either side. That cost splits into a term of each end, so the best predecessor is a
-    prefix maximum, kept in a Fenwick tree over the positions in the first document.
+    either side. Only matches within ``most_gap`` words on both sides can precede another,
+    so passages further apart make chains of their own.
     """
     anchors = sorted(set(anchors))
-    ranks = {v: i + 1 for i, v in enumerate(sorted({f for _, f in anchors}))}
-    tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(ranks) + 1)
-    score, before = [0.0] * len(anchors), [-1] * len(anchors)
+    score, before = [float(width)] * len(anchors), [-1] * len(anchors)
     start = 0
     for i, (at, first) in enumerate(anchors):
-        # Matches at the same place enter the tree together, so that a chain always advances.
-        while anchors[start][0] < at:
-            value = score[start] + gap_cost * sum(anchors[start])
-            r = ranks[anchors[start][1]]
-            while r < len(tree):
-                tree[r] = max(tree[r], (value, start))
-                r += r & -r
+        while anchors[start][0] < at - most_gap:
             start += 1
-        best, r = (-np.inf, -1), ranks[first] - 1
-        while r:
-            best = max(best, tree[r])
-            r -= r & -r
-        score[i] = float(width)
-        if best[1] >= 0:
-            j = best[1]
-            new = min(width, at - anchors[j][0], first - anchors[j][1])
-            joined = best[0] - gap_cost * (at + first) + new
-            if joined > width and max(at - anchors[j][0], first - anchors[j][1]) <= most_gap:
-                score[i], before[i] = joined, j
+        for j in range(start, i):
+            ahead, along = at - anchors[j][0], first - anchors[j][1]
+            if ahead > 0 and 0 < along <= most_gap:
+                joined = score[j] + min(width, ahead, along) - gap_cost * (ahead + along)
+                if joined > max(width, score[i]):
+                    score[i], before[i] = joined, j
     chains, used = [], set()
     for i in sorted(range(len(anchors)), key=lambda i: -score[i]):
         own = []
