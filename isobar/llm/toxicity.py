@@ -51,6 +51,19 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def count_words(marked: DataFrame) -> np.ndarray:
+    """Uses in ordinary and in toxic texts, and distinct preceding words, per word slot.
+
+    ``marked`` has ``text`` and ``toxic``. A preceding word counts once in each text.
+    """
+    rows = marked.select("text", "toxic").mapInArrow(_count, "slot bigint, ordinary bigint, toxic bigint, contexts bigint")
+    table = rows.groupBy("slot").agg(*(F.sum(c).alias(c) for c in ("ordinary", "toxic", "contexts"))).toArrow()
+    dense = np.zeros((3, 1 << SLOT_BITS), np.int64)
+    for row, name in zip(dense, ("ordinary", "toxic", "contexts")):
+        row[table["slot"].to_numpy()] = table[name].to_numpy()
+    return dense
+
+
 def kneser_ney(counts: np.ndarray, backoff: np.ndarray) -> np.ndarray:
     """Word probabilities of one class, with modified Kneser-Ney discounts.
 
@@ -115,29 +128,22 @@ def measure(docs: DataFrame, ratios: np.ndarray, schema: str) -> DataFrame:
 def train(docs: DataFrame, labels: DataFrame, most_labels: int = 200_000) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic`` 0/1) marks.
 
-    Of more than ``most_labels`` labelled rows, a hashed sample of about that many is used;
-    so the labels fit in every task, and texts are filtered where they are read. One word
-    model per class is counted over four fifths of them; the other fifth sets how the
-    ratios add up to a score. Toxic texts are mostly ordinary prose, so besides the ratio
-    over all words the score weighs the most telling words. Words are hashed to 2**20
-    slots: that bounds what reaches the driver and the tasks, not what is counted. Without
-    labels of both kinds every score is the share of toxic labels (0 without labels).
+    One word model per class is counted over all of these texts but a fifth, or about
+    ``most_labels`` of them if that is less; those set how the ratios add up to a score.
+    Toxic texts are mostly ordinary prose, so besides the ratio over all words the score
+    weighs the most telling words. Words are hashed to 2**20 slots: that bounds what
+    reaches the driver and the tasks, not what is counted. Without labels of both kinds
+    every score is the share of toxic labels (0 without labels).
     """
     marks = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
-    draw = lambda purpose, parts: F.pmod(F.xxhash64("doc_id", F.lit(purpose)), F.lit(parts))
-    share = min(1.0, most_labels / max(1, marks.count()))
-    marks = marks.where(draw("sample", 1 << 30) < int(share * (1 << 30)))
-    marked = docs.select("doc_id", "text").join(F.broadcast(marks.withColumn("_part", draw("calibration", 5))), "doc_id")
-    schema = "slot bigint, ordinary bigint, toxic bigint, contexts bigint"
-    counted = marked.where("_part > 0").select("text", "toxic").mapInArrow(_count, schema)
-    table = counted.groupBy("slot").agg(*(F.sum(c).alias(c) for c in ("ordinary", "toxic", "contexts"))).toArrow()
-    dense = np.zeros((3, 1 << SLOT_BITS), np.int64)
-    for row, name in zip(dense, ("ordinary", "toxic", "contexts")):
-        row[table["slot"].to_numpy()] = table[name].to_numpy()
-    del table
-    ratios = log_ratios(*dense)
-
-    held = measure(marked.where("_part = 0").select("text", "toxic"), ratios, "toxic int").checkpoint()
+    parts = 1 << 30
+    share = min(0.2, most_labels / max(1, marks.count()))
+    calibrates = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(parts)) < int(share * parts)
+    # The labels may be as many as the texts, so only the bounded part is sent whole to every task.
+    ratios = log_ratios(*count_words(docs.select("doc_id", "text").join(marks.where(~calibrates).hint("merge"), "doc_id")))
+
+    marked = docs.select("doc_id", "text").join(F.broadcast(marks.where(calibrates)), "doc_id")
+    held = measure(marked.select("text", "toxic"), ratios, "toxic int").checkpoint()
     seen = {r["toxic"]: r["count"] for r in held.groupBy("toxic").count().collect()}
     if len(seen) < 2:
         both = marks.agg(F.avg("toxic")).first()[0] or 0.0
