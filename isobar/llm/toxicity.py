@@ -23,41 +23,43 @@ def _slots(hashed: np.ndarray) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per word slot: uses in ordinary and in toxic texts, and distinct contexts in either.
+    """Per word slot its uses in ordinary and in toxic texts, and a row for each word pair.
 
-    A context is a preceding word within one document, so the counts add up over tasks.
+    ``pair`` names a word with the one before it, and is NULL in the rows with uses. Pairs
+    come once per chunk of text; whoever adds up the rows has to drop further copies.
     """
-    totals = np.zeros((3, 1 << SLOT_BITS), np.int64)
+    totals = np.zeros((2, 1 << SLOT_BITS), np.int64)
+    schema = pa.schema([(name, pa.int64()) for name in ("slot", "pair", "ordinary", "toxic")])
     for batch in batches:
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
         for chunk in chunks(batch.column("text")):
             _, _, rows, hashed = words(chunk, ALPHANUMERIC)
             if not len(hashed):
                 continue
-            doc = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
-            slot, label = _slots(hashed), toxic[chunk.first + doc]
+            slot, label = _slots(hashed), np.repeat(toxic[chunk.first : chunk.last], np.diff(rows))
             for c in (0, 1):
                 totals[c] += np.bincount(slot[label == c], minlength=1 << SLOT_BITS)
             before = np.concatenate([[U64(0)], hashed[:-1]])
             before[rows[:-1][np.diff(rows) > 0]] = 0
-            pair = mix(before + mix(hashed + U64(1)) + doc.astype(U64) * U64(0x9E3779B97F4A7C15))
-            _, one = np.unique(pair, return_index=True)
-            totals[2] += np.bincount(slot[one], minlength=1 << SLOT_BITS)
+            pair, one = np.unique(mix(before + mix(hashed + U64(1))), return_index=True)
+            none = pa.array(np.zeros(len(pair), np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(slot[one]), pa.array(pair.view(np.int64)), none, none], schema=schema)
     used = np.flatnonzero(totals.any(axis=0))
     for start in range(0, len(used), 100_000):
         part = used[start : start + 100_000]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(part), *(pa.array(t[part]) for t in totals)], names=["slot", "ordinary", "toxic", "contexts"]
+            [pa.array(part), pa.nulls(len(part), pa.int64()), *(pa.array(t[part]) for t in totals)], schema=schema
         )
 
 
 def count_words(marked: DataFrame) -> np.ndarray:
     """Uses in ordinary and in toxic texts, and distinct preceding words, per word slot.
 
-    ``marked`` has ``text`` and ``toxic``. A preceding word counts once in each text.
+    ``marked`` has ``text`` and ``toxic``. A preceding word counts once over all texts.
     """
-    rows = marked.select("text", "toxic").mapInArrow(_count, "slot bigint, ordinary bigint, toxic bigint, contexts bigint")
-    table = rows.groupBy("slot").agg(*(F.sum(c).alias(c) for c in ("ordinary", "toxic", "contexts"))).toArrow()
+    rows = marked.select("text", "toxic").mapInArrow(_count, "slot bigint, pair bigint, ordinary bigint, toxic bigint")
+    uses = [F.sum(c).alias(c) for c in ("ordinary", "toxic")]
+    table = rows.groupBy("slot", "pair").agg(*uses).groupBy("slot").agg(*uses, F.count("pair").alias("contexts")).toArrow()
     dense = np.zeros((3, 1 << SLOT_BITS), np.int64)
     for row, name in zip(dense, ("ordinary", "toxic", "contexts")):
         row[table["slot"].to_numpy()] = table[name].to_numpy()
