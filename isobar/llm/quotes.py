@@ -30,6 +30,27 @@ def own_text(lines: Column) -> Column:
     return F.regexp_replace(F.concat_ws("\n", own), r"^(?:\s*\n)+|\s+$", "")
 
 
+def passage_keys(lines: Column, level: Column) -> Column:
+    """Hashes of what a message says at one quote level, with their ``rank`` and size.
+
+    From weak to strong: each line, each two lines in a row, all lines, and all lines with
+    those quoted one level deeper. Lines count by their words; blank ones are left out.
+    """
+    own = F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["words"])
+    deeper = F.filter(lines, lambda x: (x["level"] == level) | (x["level"] == level + 1))
+    deeper = F.transform(deeper, lambda x: F.struct((x["level"] - level).alias("level"), x["words"].alias("words")))
+    key = lambda rank, size, *of: F.struct(F.lit(rank).alias("rank"), F.xxhash64(F.lit(rank), *of).alias("key"), size.cast("bigint").alias("size"))
+    length = F.length(F.concat_ws("", own))
+    following = lambda i: F.get(own, i + 1)
+    none = F.filter(F.array(key(0, length)), lambda _: F.lit(False))
+    return F.concat(
+        F.transform(own, lambda w: key(1, F.length(w), w)),
+        F.transform(F.slice(own, 1, F.greatest(F.size(own) - 1, F.lit(0))), lambda w, i: key(2, F.length(w) + F.length(following(i)), w, following(i))),
+        F.when(F.size(own) > 2, F.array(key(3, length, own))).otherwise(none),
+        F.when(F.size(deeper) > F.size(own), F.array(key(4, length, deeper))).otherwise(none),
+    )
+
+
 def latest_before(asks: DataFrame, facts: DataFrame) -> DataFrame:
     """For each row of ``asks`` (key, at, ...) the largest ``at`` of ``facts`` with its key below its own.
 
@@ -57,9 +78,11 @@ def link_replies(messages: DataFrame) -> DataFrame:
 
     ``messages`` has ``message_id``, a whole number that grows with the time of sending, and
     ``text`` with quoted lines behind one ``>`` per level. Lines are compared by a hash of
-    their words, so wrapping blanks and case do not matter. Each quoted line points to the
-    latest earlier message that has it as a line of its own; the parent is the message with
-    most quoted characters at the lowest level that leads anywhere, the later one of equals.
+    their words, so wrapping blanks and case do not matter. What is quoted at one level is
+    looked up whole, in pairs of lines and line by line, each time in the latest earlier
+    message that wrote it. The parent comes from the lowest level that leads anywhere and the
+    longest kind of passage that is known; among several it is the message with most quoted
+    characters, the later one of equals.
     A conversation bears the id of its first message; ``text`` is without quotes.
 
     Messages that quote nothing known start a conversation, NULL and empty texts too. Rows
@@ -72,13 +95,14 @@ def link_replies(messages: DataFrame) -> DataFrame:
     parsed.select("message_id", "lines", own_text(F.col("lines")).alias("text")).write.parquet(f"{folder}/parsed")
     parsed = spark.read.parquet(f"{folder}/parsed")
 
-    lines = parsed.select(F.col("message_id").alias("at"), F.explode("lines").alias("line")).select("at", "line.level", "line.text")
-    words = F.trim(F.regexp_replace(F.lower("text"), r"\s+", " "))
-    lines = lines.withColumn("words", words).where("words <> ''")
-    lines = lines.select("at", "level", F.xxhash64("words").alias("key"), F.length("words").alias("size"))
-    linked = latest_before(lines.where("level > 0"), lines.where("level = 0"))
-    votes = linked.groupBy("at", "level", "found").agg(F.sum("size").alias("size"))
-    best = F.max_by("found", F.struct(-F.col("level"), F.col("size"), F.col("found")))
+    words = lambda text: F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
+    lines = F.transform("lines", lambda x: F.struct(x["level"].alias("level"), words(x["text"]).alias("words")))
+    lines = parsed.select(F.col("message_id").alias("at"), F.filter(lines, lambda x: x["words"] != "").alias("lines"))
+    levels = lines.select("at", "lines", F.explode(F.array_distinct(F.col("lines.level"))).alias("level"))
+    keys = levels.select("at", "level", F.inline(passage_keys(F.col("lines"), F.col("level"))))
+    linked = latest_before(keys.where("level > 0"), keys.where("level = 0"))
+    votes = linked.groupBy("at", "level", "rank", "found").agg(F.sum("size").alias("size"))
+    best = F.max_by("found", F.struct(-F.col("level"), F.col("rank"), F.col("size"), F.col("found")))
     parents = votes.groupBy(F.col("at").alias("message_id")).agg(best.alias("parent_id")).checkpoint()
 
     edges = parents.select(F.col("message_id").alias("src"), F.col("parent_id").alias("dst"))
