@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isobar.llm import decontamination, metric_tree, mixing, near_duplicates, passages, repeats, resampling, secrets, toxicity
+from isobar.llm import collocations, decontamination, languages, metric_tree, mixing, near_duplicates, passages, repeats, resampling, secrets, toxicity
 from isobar.session import configure, load_table, run_folder
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
@@ -94,3 +94,19 @@ def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of fifty words or more that an earlier document has, with four fifths of the words alike."""
     return passages.repeated_passages(_table(spark, root, "documents"))
+
+
+def frequent_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.mine_phrases(_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from two thirds of them.
+
+    ``held_out`` marks the documents that were never learned from.
+    """
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    told = languages.train(docs.where(~held_out)).predict(docs)
+    return told.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "accepted")
