@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +15,8 @@ from isobar.llm.text import U64, Prefixes, chunks, mix, word_bounds
 
 RANKS = 1 << 13  # units and words that get an id by frequency
 TILE = 1 << 10  # ids on each side of a tile
-SLOT_BITS = 23  # slots that tell which units can still be frequent
+SLOT_BITS = 25  # slots, one bit each, that tell which phrases can be frequent
+CHUNK = 1 << 20  # bytes of text counted at a time
 
 _SPACE = np.ones(256, bool)
 _SPACE[[32, 9, *b".,;:!?", 10, 11, 12, 13]] = False
@@ -93,15 +95,16 @@ def count_pairs(left: np.ndarray, right: np.ndarray, names: np.ndarray) -> tuple
 
 @dataclass
 class Frequent:
-    """What counting a longer phrase needs to know of the shorter ones: where frequent ones
-    lie among hashed slots, and the names of the most frequent, sorted, with their ranks."""
+    """What the tasks know of the frequent phrases of one length: a bit for every hashed slot
+    that holds one, and the names of the most frequent, sorted, with their ranks."""
 
     slots: np.ndarray
     top: np.ndarray
     rank: np.ndarray
 
     def may_be(self, names: np.ndarray) -> np.ndarray:
-        return self.slots[(names >> U64(64 - SLOT_BITS)).astype(np.int64)]
+        slot = (names >> U64(64 - SLOT_BITS)).astype(np.int64)
+        return (self.slots[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
 
     def ids(self, names: np.ndarray) -> np.ndarray:
         if not len(self.top):
@@ -110,54 +113,61 @@ class Frequent:
         return np.where(self.top[at] == names, self.rank[at], RANKS)
 
 
-def _count(batches: Iterator[pa.RecordBatch], size: int, shorter: Frequent | None, single: Frequent | None) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        langs = batch.column("lang")
-        for chunk in chunks(batch.column("text")):
-            w, lang_names = _words(chunk), _lang_names(langs.slice(chunk.first, chunk.last - chunk.first))
-            names = w.names(size, lang_names)
-            if shorter is None:
-                _, at, found = np.unique(names, return_index=True, return_counts=True)
-            else:
-                parts, ones = w.names(size - 1, lang_names), w.names(1, lang_names)
-                may = shorter.may_be(parts)
-                n = len(names)
-                whole = np.flatnonzero((w.piece[:n] == w.piece[size - 1 :][:n]) & may[:n] & may[1 : n + 1])
-                place, found = count_pairs(shorter.ids(parts[whole]), single.ids(ones[whole + size - 1]), names[whole])
-                at = whole[place]
-            if not len(at):
-                continue
-            data, bounds = _gather(w.data, w.bounds[at], w.bounds[at + size] - 1 - w.bounds[at])
-            phrases = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays(
-                [langs.take(pa.array(chunk.first + w.row[at])), phrases, pa.array(found.astype(np.int64))], names=["lang", "phrase", "f"]
-            )
-
-
-def _named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        column = batch.column("phrase")
-        langs = _lang_names(batch.column("lang"))
-        for chunk in chunks(column):
-            names = mix(Prefixes(chunk.data).hashes(chunk.offsets[:-1], chunk.offsets[1:]) + langs[chunk.first : chunk.last])
-            f = batch.column("f").slice(chunk.first, len(names))
-            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), f], names=["name", "f"])
-
+def frequent(named: DataFrame) -> Frequent:
+    """Rank phrases (``name, f``) by frequency.
 
-def frequent(phrases: DataFrame) -> Frequent:
-    """Rank ``phrases`` (``lang, phrase, f``) by frequency.
-
-    At most ``RANKS`` names and 2**SLOT_BITS slots reach the driver, however many phrases there are.
+    At most ``RANKS`` names and 2**SLOT_BITS bits reach the driver, however many phrases there are.
     """
-    named = phrases.mapInArrow(_named, "name bigint, f bigint")
-    used = named.select(F.shiftrightunsigned("name", 64 - SLOT_BITS).alias("slot")).distinct().toArrow()["slot"].to_numpy()
-    slots = np.zeros(1 << SLOT_BITS, bool)
-    slots[used] = True
+    slot = F.shiftrightunsigned("name", 64 - SLOT_BITS) + 1  # Spark's bitmaps begin at 1
+    bits = named.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    slots = np.zeros(1 << (SLOT_BITS - 3), np.uint8)
+    for part, packed in zip(*(bits.toArrow()[c].to_pylist() for c in ("part", "bits"))):
+        slots[(part - 1) * 4096 : part * 4096] = np.frombuffer(packed, np.uint8)
     top = named.orderBy(F.desc("f"), "name").limit(RANKS).toArrow()["name"].to_numpy().view(U64)
     order = np.argsort(top)
     return Frequent(slots, top[order], order)
 
 
+def _count(batches: Iterator[pa.RecordBatch], size: int, levels: list[Frequent]) -> Iterator[pa.RecordBatch]:
+    """Names of the phrases of ``size`` words whose parts may all be frequent, with their uses."""
+    for batch in batches:
+        for chunk in chunks(batch.column("text"), CHUNK):
+            w, langs = _words(chunk), _lang_names(batch.column("lang").slice(chunk.first, chunk.last - chunk.first))
+            names = w.names(size, langs)
+            if size == 1:
+                names, found = np.unique(names, return_counts=True)
+            else:
+                parts, ones, n = w.names(size - 1, langs), w.names(1, langs), len(names)
+                may = levels[-1].may_be(parts)
+                whole = np.flatnonzero((w.piece[:n] == w.piece[size - 1 :][:n]) & may[:n] & may[1 : n + 1])
+                place, found = count_pairs(levels[-1].ids(parts[whole]), levels[0].ids(ones[whole + size - 1]), names[whole])
+                names = names[whole[place]]
+            yield pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)), pa.array(found.astype(np.int64))], names=["name", "f"])
+
+
+def _spell(batches: Iterator[pa.RecordBatch], levels: list[Frequent]) -> Iterator[pa.RecordBatch]:
+    """Phrases that may be frequent, spelled out, with their uses; and all words of each row, as ``size`` 0."""
+    for batch in batches:
+        langs = batch.column("lang")
+        for chunk in chunks(batch.column("text"), CHUNK):
+            w, lang_names = _words(chunk), _lang_names(langs.slice(chunk.first, chunk.last - chunk.first))
+            rows, found = np.unique(w.row, return_counts=True)
+            out = [(rows, pa.array([""] * len(rows)), found, 0)]
+            for size, level in enumerate(levels, 1):
+                names = w.names(size, lang_names)
+                may = np.flatnonzero((w.piece[: len(names)] == w.piece[size - 1 :][: len(names)]) & level.may_be(names))
+                _, first, found = np.unique(names[may], return_index=True, return_counts=True)
+                at = may[first]
+                data, bounds = _gather(w.data, w.bounds[at], w.bounds[at + size] - 1 - w.bounds[at])
+                spelled = pa.Array.from_buffers(pa.string(), len(at), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+                out.append((w.row[at], spelled, found, size))
+            for row, phrase, found, size in out:
+                yield pa.RecordBatch.from_arrays(
+                    [langs.take(pa.array(chunk.first + row)), phrase, pa.array(np.full(len(row), size, np.int32)), pa.array(found.astype(np.int64))],
+                    names=["lang", "phrase", "size", "f"],
+                )
+
+
 def _ratio(f: Column, left: Column, right: Column, scale: int) -> Column:
     """``scale * f / (left + right)`` rounded down, in decimals that hold every product."""
     wide = lambda c: c.cast("decimal(19,0)")
@@ -170,26 +180,19 @@ def count_phrases(docs: DataFrame, longest: int, least: int) -> tuple[DataFrame,
     A phrase can only be frequent if both the words before its last and those after its
     first are, so each length is counted over the places the one before leaves. Its
     frequent units are ranked anew, and a longer phrase is a pair of such a unit and a word.
+    Phrases are first counted by 64-bit names, which can only add uses; those that reach
+    ``least`` are then counted by their words.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     context = docs.sparkSession.sparkContext
-    levels, totals, shorter, single = [], None, None, None
+    levels: list[Broadcast] = []
     for size in range(1, longest + 1):
-        known = context.broadcast((shorter, single))
-        counted = texts.mapInArrow(lambda b, size=size, known=known: _count(b, size, *known.value), "lang string, phrase string, f bigint")
-        counted = counted.groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
-        if size == 1:
-            counted = counted.checkpoint()
-            totals = counted.groupBy("lang").agg(F.sum("f").alias("n"))
-        level = counted.where(F.col("f") >= least).checkpoint()
-        levels.append(level.withColumn("size", F.lit(size)))
-        if size < longest:
-            shorter = frequent(level)
-            single = single or shorter
-    phrases = levels[0]
-    for level in levels[1:]:
-        phrases = phrases.union(level)
-    return phrases, totals
+        named = texts.mapInArrow(lambda b, size=size, known=tuple(levels): _count(b, size, [l.value for l in known]), "name bigint, f bigint")
+        level = named.groupBy("name").agg(F.sum("f").alias("f")).where(F.col("f") >= least).checkpoint()
+        levels.append(context.broadcast(frequent(level)))
+    spelled = texts.mapInArrow(lambda b: _spell(b, [l.value for l in levels]), "lang string, phrase string, size int, f bigint")
+    counted = spelled.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("size") == 0)).checkpoint()
+    return counted.where("size > 0"), counted.where("size = 0").select("lang", F.col("f").alias("n"))
 
 
 def mine_phrases(
