@@ -20,7 +20,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,12 +56,17 @@ def balanced(df: DataFrame, partition_by: str | None) -> DataFrame:
     return df.hint("rebalance", partition_by) if partition_by else df.hint("rebalance")
 
 
-def append(df: DataFrame, path: str, partition_by: str | None) -> None:
-    """Append rows; existing rows stay, so repeated appends repeat rows."""
-    w = balanced(df, partition_by).write.mode("append")
+def append(df: DataFrame, path: str, partition_by: str | None) -> int:
+    """Append rows, of which there must be some; existing rows stay, so repeated appends repeat rows.
+
+    Returns how many rows went by on their way to the files, without reading them again.
+    """
+    written = Observation()
+    w = balanced(df, partition_by).observe(written, F.count(F.lit(1)).alias("n_rows")).write.mode("append")
     if partition_by:
         w = w.partitionBy(partition_by)
     w.parquet(path)
+    return written.get["n_rows"]
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:

@@ -38,20 +38,20 @@ def latest_per_request(responses: DataFrame) -> DataFrame:
     return responses.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def flatten(classified: DataFrame, stamp, variables=tuple(W.HOURLY_VARIABLES), columns=None) -> DataFrame:
+def flatten(classified: DataFrame, stamp, columns=W.VARIABLE_COLUMNS, schema=W.RAW_SCHEMA) -> DataFrame:
     """Typed raw rows from usable responses: one row per element of ``hourly.time``.
 
     Each measure is the element at the same position of its array, cast on its own
     (NULL when the array is absent, short, or the element is null or malformed;
-    ``3.0`` reads as 3 in integer columns). ``stamp`` is the load stamp column.
+    ``3.0`` reads as 3 in integer columns). ``stamp`` is the load stamp column; ``columns``
+    maps each variable to its raw column, whose type ``schema`` declares.
     """
-    columns = columns or W.VARIABLE_COLUMNS
-    types = {f.name: f.dataType.simpleString() for f in W.RAW_SCHEMA.fields}
+    types = {f.name: f.dataType.simpleString() for f in schema.fields}
     ok = classified.where(F.col("outcome") == "ok")
     rows = ok.select("city", "lat", "lon", "__p", F.posexplode("__p.hourly.time").alias("pos", "ts"), stamp.alias("__stamp"))
     day, hour = split_date_hour(F.col("ts"))
     measures = [
-        element_as(F.col(f"__p.hourly.{v}"), F.col("pos"), types[columns[v]]).alias(columns[v]) for v in variables
+        element_as(F.col(f"__p.hourly.{v}"), F.col("pos"), types[column]).alias(column) for v, column in columns.items()
     ]
     return rows.select(
         F.col("city").alias("ciudad"),

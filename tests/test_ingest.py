@@ -7,6 +7,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from isobar import weather as W
 from isobar.plans import ingest as I
@@ -19,6 +20,8 @@ CASES = [
     (I.latest_response_per_request, I.LATEST_RESPONSE_PER_REQUEST_SQL),
     (I.weather_ingest, I.WEATHER_INGEST_ROWS_SQL),
     (I.raw_load_truncate, I.WEATHER_INGEST_ROWS_SQL),
+    (I.raw_add_variable, I.RAW_WITH_CLOUD_COVER_SQL),
+    (I.ingest_run_report, I.INGEST_RUN_REPORT_SQL),
 ]
 
 
@@ -147,3 +150,22 @@ def test_resume_writes_exactly_the_missing_rows(spark, sf001, tmp_folder):
     mine = t.where(F.col("cargado_en_utc") == "2024-03-31T12:00:00")
     assert mine.exceptAll(batch).count() == 0 and batch.exceptAll(mine).count() == 0
     assert t.where(F.col("cargado_en_utc") != "2024-03-31T12:00:00").count() == raw(spark, sf001).count()
+
+
+def test_a_table_with_a_new_column_takes_batches_with_and_without_it(spark, tmp_folder):
+    # Made-up API answers.
+    answer = lambda **more: json.dumps({"hourly": {"time": ["2024-03-31T01:00", "2024-03-31T03:00"], "temperature_2m": [1, 2], **more}})
+    land = lambda body, city="A": spark.createDataFrame(
+        [(1, city, 40.0, -3.0, 200, None, body), (2, "failed", 1.0, 1.0, 500, "down", None)],
+        "resp_id bigint, city string, lat double, lon double, http_status int, error string, body string",
+    )
+    path, run = os.path.join(tmp_folder, "raw"), lambda n: os.path.join(tmp_folder, f"run{n}")
+    I.ingest_batch(spark, land(answer()), path, run(0), W.SAMPLE_CLOCK)
+    columns = {**W.VARIABLE_COLUMNS, "cloud_cover": "nubosidad_pct"}
+    schema = StructType([*W.RAW_SCHEMA.fields, StructField("nubosidad_pct", DoubleType())])
+    I.ingest_batch(spark, land(answer(cloud_cover=[70]), "B"), path, run(1), W.SAMPLE_CLOCK, "append", columns, schema)
+    I.ingest_batch(spark, land(answer(), "C"), path, run(2), W.SAMPLE_CLOCK, "append", columns, schema)
+    report = I.ingest_batch(spark, land(answer(), "D"), path, run(3), W.SAMPLE_CLOCK)
+    got = {(r.ciudad, r.hora): r.nubosidad_pct for r in read_table(spark, path, schema).collect()}
+    assert got == {(c, h): 70.0 if (c, h) == ("B", 1) else None for c in "ABCD" for h in (1, 3)}
+    assert report.table_rows == 8 and {(r.ciudad, r.n_usable, r.n_rows) for r in report.rows_per_city.collect()} == {("D", 1, 2), ("failed", 0, 0)}

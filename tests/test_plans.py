@@ -29,7 +29,7 @@ def test_top_three_per_day_is_limited_before_the_shuffle(spark, sf001):
 
 
 def test_today_filter_reaches_the_parquet_scan(spark, sf001):
-    text = formatted(C.build_rebuild_rows(raw(spark, sf001)))
+    text = formatted(C.build_rebuild_rows(raw(spark, sf001), W.SAMPLE_CLOCK))
     assert "PushedFilters: [IsNotNull(fecha), EqualTo(fecha,2024-03-31)]" in text
 
 
