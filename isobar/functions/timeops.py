@@ -19,7 +19,7 @@ STAMP_PATTERN = "yyyy-MM-dd'T'HH:mm:ss"
 STAMP_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 LOCAL_HOUR_PATTERN = "yyyy-MM-dd'T'HH:mm"
 LOCAL_HOUR_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:00$"
-DAY_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A trigger date: Y-M-D, optionally followed by one or more spaces and h:m:s.
 TRIGGER_DATE_REGEX = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( +[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?$"
 
@@ -97,12 +97,32 @@ def local_hour_instant(text: Column, tz: str) -> Column:
     return F.to_utc_timestamp(F.try_to_timestamp(text, F.lit(LOCAL_HOUR_PATTERN)), tz)
 
 
-def parse_trigger_date(text: Column) -> Column:
+def first_instant(text: Column, tz: str) -> Column:
+    """The instant at which the local hour ``yyyy-MM-ddTHH:00`` first begins in zone ``tz``.
+
+    NULL for other text and for an hour that the clocks skip, which does not come back from
+    UTC as it went; an hour that occurs twice means its first occurrence.
+    """
+    local = F.when(is_local_hour_label(text), F.try_to_timestamp(text, F.lit(LOCAL_HOUR_PATTERN)))
+    instant = F.to_utc_timestamp(local, tz)
+    return F.when(F.from_utc_timestamp(instant, tz) == local, instant)
+
+
+def parse_day(text: Column) -> Column:
+    """``yyyy-MM-dd`` text of a real day as a date; NULL otherwise."""
+    return F.when(text.rlike(DAY_REGEX), cast_text_date(text, strict=False))
+
+
+def parse_trigger_date(text: Column, strict: bool = False) -> Column:
     """Parse ``Y-M-D`` or ``Y-M-D h:m:s`` (1-2 digit fields, 4-digit year from 0001) as UTC.
 
     One or more spaces may separate date and time. A ``T`` separator, fractions,
-    trailing spaces, missing seconds, impossible dates and year 0000 give NULL.
+    trailing spaces, missing seconds, impossible dates and year 0000 give NULL or, if
+    ``strict``, an error that names the text.
     """
+    if strict:
+        unreadable = F.concat(F.lit("unreadable date: "), F.coalesce(text, F.lit("NULL")))
+        return F.coalesce(parse_trigger_date(text), F.raise_error(unreadable).cast("timestamp"))
     single = F.regexp_replace(text, " +", " ")
     with_time = F.try_to_timestamp(single, F.lit("yyyy-M-d H:m:s"))
     date_only = F.try_to_timestamp(single, F.lit("yyyy-M-d"))

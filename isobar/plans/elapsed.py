@@ -82,6 +82,28 @@ def elapsed_since_trigger(spark: SparkSession, root: str, as_of=W.SAMPLE_CLOCK)
     return out.drop("source", "raw")
 
 
+def elapsed_or_fail(runs: DataFrame, as_of=None) -> DataFrame:
+    """Per trigger run the time since its diff_date, or an error that names the first unreadable one.
+
+    For runs that must not go on with a gap in their results. A ``diff_date`` that is not a
+    string is unreadable too and named by its parameters.
+    """
+    source, raw_text = diff_date_param(F.col("params"))
+    named = F.when(source == "bad_type", F.col("params")).otherwise(raw_text)
+    read = runs.select("run_id", parse_trigger_date(named, strict=True).alias("ts"))
+    now = clock(as_of)
+    return read.select("run_id", iso_utc_text(F.col("ts")).alias("diff_date"), iso_utc_text(now).alias("ahora_utc"), *elapsed_columns(F.col("ts"), now))
+
+
+def elapsed_since_strict(spark: SparkSession, root: str, as_of=W.SAMPLE_CLOCK) -> DataFrame:
+    """Elapsed time of every run that is left once unreadable ones are quarantined.
+
+    Should one slip through, the job stops with an error that names its value.
+    """
+    accepted = diff_date_validation(spark, root).where("valid").select("run_id")
+    return elapsed_or_fail(table(spark, root, "trigger_runs").join(accepted, "run_id", "left_semi"), as_of)
+
+
 def row_age(spark: SparkSession, root: str, as_of=W.SAMPLE_CLOCK) -> DataFrame:
     """Age of every raw row's load stamp at the clock, in days, hours, minutes, seconds."""
     stamp = parse_stamp(F.col(W.VERSION))
@@ -124,3 +146,11 @@ FROM (SELECT ciudad, last_load, last_load IS NOT NULL AS ok, {_U.format(c='last_
       FROM (SELECT ciudad, max(CASE WHEN {_STAMP_OK.format(c='cargado_en_utc')} THEN cargado_en_utc END) AS last_load
             FROM raw_weather GROUP BY ciudad))
 """
+READABLE_TRIGGER_DATES_SQL = """
+SELECT run_id FROM (
+  SELECT run_id, CASE WHEN params IS NULL OR coalesce(json_type(params, '$.diff_date'), 'NULL') = 'NULL' THEN '1970-01-01'
+                      WHEN json_type(params, '$.diff_date') = 'VARCHAR' THEN json_extract_string(params, '$.diff_date') END AS d
+  FROM trigger_runs)
+WHERE regexp_full_match(d, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( +[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?') AND d NOT LIKE '0000%'
+  AND coalesce(try_strptime(regexp_replace(d, ' +', ' '), '%Y-%m-%d %H:%M:%S'), try_strptime(d, '%Y-%m-%d')) IS NOT NULL
+"""

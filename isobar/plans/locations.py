@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from isobar import weather as W
 from isobar.functions.geo import EARTH_RADIUS_KM, haversine_km, valid_coordinates
-from isobar.functions.timeops import clock, lookback_window
+from isobar.functions.timeops import clock, first_instant, lookback_window
 from isobar.operators.components import connected_components
-from isobar.plans.common import new_run, table
+from isobar.operators.islands import island_ids
+from isobar.plans.common import new_run, raw, table
 from isobar.sinks.tables import write_quarantine
 
 
@@ -58,6 +59,10 @@ def plan_requests(
     The window is the UTC date of ``as_of`` and the ``days_back`` days before it.
     """
     start, end = lookback_window(clock(as_of), days_back)
+    return _requests(locations, start, end, variables, tz, wind_speed_unit)
+
+
+def _requests(locations: DataFrame, start: Column, end: Column, variables, tz: str, wind_speed_unit: str) -> DataFrame:
     hourly = F.array_join(F.array(*[F.lit(v) for v in variables]), ",")
     return locations.select(
         "city",
@@ -76,6 +81,32 @@ def request_plan(spark: SparkSession, root: str, as_of=W.SAMPLE_CLOCK, days_back
     return plan_requests(table(spark, root, "locations"), as_of, days_back)
 
 
+def plan_backfill(places: DataFrame, readings: DataFrame, first_day: str, last_day: str, tz: str = W.TIMEZONE) -> DataFrame:
+    """One request per place and run of consecutive days on which it lacks a local hour.
+
+    ``places`` has ``city, lat, lon``. A day is complete with a reading for every hour label
+    that exists on it in ``tz``; the hour that the clocks skip is not asked for.
+    """
+    hour, day = F.col(W.HOUR), F.substring(W.HOUR, 1, 10)
+    exist = readings.where(hour.between(first_day, f"{last_day}T99") & first_instant(hour, tz).isNotNull())
+    midnight = lambda date: F.unix_seconds(F.to_utc_timestamp(date.cast("timestamp"), tz))
+    # 23 on the day of the skipped hour; the repeated hour has one label.
+    labels = F.least(F.lit(24), (midnight(F.date_add("day", 1)) - midnight(F.col("day"))) / 3600)
+    present = exist.groupBy(F.col(W.CITY).alias("city"), F.to_date(day).alias("day")).agg(F.count_distinct(hour).alias("n"))
+    complete = present.where(F.col("n") == labels)
+    days = F.sequence(F.lit(first_day).cast("date"), F.lit(last_day).cast("date"))
+    lacking = places.select("city", "lat", "lon", F.explode(days).alias("day")).join(complete, ["city", "day"], "left_anti")
+    runs = island_ids(lacking, ["city"], F.unix_date("day")).groupBy("city", "lat", "lon", "__island").agg(
+        F.min("day").cast("string").alias("start_date"), F.max("day").cast("string").alias("end_date")
+    )
+    return _requests(runs, F.col("start_date"), F.col("end_date"), W.HOURLY_VARIABLES, tz, W.WIND_SPEED_UNIT)
+
+
+def backfill_request_plan(spark: SparkSession, root: str, first_day: str = "2024-03-01", last_day: str = "2024-03-31") -> DataFrame:
+    """Requests that fill the days each place still lacks in the raw table."""
+    return plan_backfill(valid_points(spark, root), raw(spark, root), first_day, last_day)
+
+
 def _unit_xyz(lat: Column, lon: Column) -> list[Column]:
     la, lo = F.radians(lat), F.radians(lon)
     r = F.lit(EARTH_RADIUS_KM)
@@ -206,3 +237,18 @@ WITH v AS (SELECT city, lat, lon FROM locations
            FROM v a JOIN v b ON a.city < b.city)
 """
 NEAR_DUPLICATE_LOCATIONS_SQL = _PAIR_DISTANCES + "SELECT * FROM p WHERE distance_km <= 1.0"
+BACKFILL_REQUESTS_SQL = """
+WITH d AS (SELECT CAST(g AS DATE) AS day FROM range(DATE '2024-03-01', DATE '2024-04-01', INTERVAL 1 DAY) r(g)),
+     h AS (SELECT day, strftime(day, '%Y-%m-%d') || 'T' || lpad(CAST(i AS VARCHAR), 2, '0') || ':00' AS label
+           FROM d, range(24) t(i) WHERE NOT (day = DATE '2024-03-31' AND i = 2)),
+     p AS (SELECT city, lat, lon FROM locations WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+     m AS (SELECT DISTINCT city, lat, lon, day FROM p, h WHERE NOT EXISTS
+           (SELECT 1 FROM raw_weather w WHERE w.ciudad = city AND w.timestamp_hora = label)),
+     i AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY city ORDER BY day) AS INTEGER) AS island FROM m)
+SELECT city, lat AS latitude, lon AS longitude,
+       'temperature_2m,relative_humidity_2m,apparent_temperature,precipitation,wind_speed_10m,wind_direction_10m,weather_code'
+         AS hourly,
+       strftime(min(day), '%Y-%m-%d') AS start_date, strftime(max(day), '%Y-%m-%d') AS end_date,
+       'Europe/Madrid' AS timezone, 'kmh' AS wind_speed_unit
+FROM i GROUP BY city, lat, lon, island
+"""

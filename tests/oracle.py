@@ -13,6 +13,8 @@ TABLES = [
     "variable_map",
     "api_responses",
     "raw_weather",
+    "raw_loads",
+    "curated_writes",
     "curated_weather",
     "trigger_runs",
 ]
