@@ -3,9 +3,9 @@
 Sets of Jaccard similarity ``t`` or more differ in at most ``(1 - t) / (1 + t)`` of their
 joint size. If shingles are hashed into more groups than that, some group holds the same
 shingles in both sets. Documents therefore meet by the content of their groups, which no
-short common passage makes equal. Short documents use all groups, so no link is lost; long
-ones need only a fixed number of them, as differences hashed at random hardly ever reach
-every one. A tree over vectors of group counts then bounds the overlap of documents that
+short common passage makes equal. All groups are used, so no link is lost; a caller that is
+short of disk may set a number of them that is enough for long documents, as differences
+hashed at random hardly ever reach every one. A tree over vectors of group counts then bounds the overlap of documents that
 met by the summed minima. What survives forms blocks, in which the exact sets decide.
 """
 
@@ -25,9 +25,6 @@ from isobar.operators.components import connected_components
 from isobar.session import run_folder
 
 COUNT_GROUPS = 256
-# Meeting groups per size class. Each stays equal with a chance of at least 1/3 in two sets
-# that just link, so a link of long documents is missed with a chance below 1e-11.
-MEETING_GROUPS = 64
 LEAF = 16
 
 
@@ -61,15 +58,15 @@ def size_limits(most: int) -> list[int]:
     return limits
 
 
-def meeting_keys(s: np.ndarray, limits: list[int], similarity: Fraction) -> np.ndarray:
+def meeting_keys(s: np.ndarray, limits: list[int], similarity: Fraction, most_groups: int | None = None) -> np.ndarray:
     """Keys of a set: any two sets that are similar enough have at least one in common.
 
     A set also takes the keys of the next size class if a partner may lie there, which
     covers all partners for similarities from 2/3 up. A group that is empty on both sides
     proves nothing, hence the spare groups; the rare sets with more empty groups than that
     add the keys of a prefix filter: the smallest shingles, of which similar sets share one.
-    Sets that may differ in more than ``MEETING_GROUPS`` shingles are cut into as many
-    groups as that, and the first ``MEETING_GROUPS`` of these give the keys.
+    With ``most_groups``, sets that may differ in more shingles than that give only the keys
+    of their first ``most_groups`` groups.
     """
     size = len(s)
     own = int(np.searchsorted(limits, size, "right")) - 1
@@ -80,11 +77,11 @@ def meeting_keys(s: np.ndarray, limits: list[int], similarity: Fraction) -> np.n
         most = limits[level + 1] - 1
         apart = int(2 * most * (1 - similarity) / (1 + similarity))
         spare = 1 + apart // 16 if apart else 0
-        long = apart > MEETING_GROUPS
+        long = most_groups is not None and apart > most_groups
         groups = apart if long else apart + 1 + spare
         group = ((s >> U64(32)) * U64(groups)) >> U64(32)  # grows with the hash, so groups are runs
         if long:
-            group = group[: np.searchsorted(group, U64(MEETING_GROUPS))]
+            group = group[: np.searchsorted(group, U64(most_groups))]
         first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if len(group) else np.zeros(0, np.int64)
         if len(first):
             content = np.add.reduceat(mix(s[: len(group)]), first)
@@ -100,7 +97,7 @@ def group_counts(s: np.ndarray) -> np.ndarray:
     return np.bincount((s >> U64(56)).astype(np.int64), minlength=COUNT_GROUPS).astype(np.uint32)
 
 
-def _profile(width: int, similarity: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _profile(width: int, similarity: Fraction, most_groups: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     limits = size_limits(1 << 40)
     for batch in batches:
         for chunk in chunks(batch.column("text")):
@@ -109,7 +106,7 @@ def _profile(width: int, similarity: Fraction, batches: Iterator[pa.RecordBatch]
                 sizes.append(len(s))
                 counts.append(group_counts(s).tobytes())
                 marks.append((int(s.sum().view(np.int64)), int(mix(s).sum().view(np.int64))))
-                keys.append(meeting_keys(s, limits, similarity).view(np.int64) if len(s) else np.zeros(0, np.int64))
+                keys.append(meeting_keys(s, limits, similarity, most_groups).view(np.int64) if len(s) else np.zeros(0, np.int64))
             ends = np.cumsum([0] + [len(k) for k in keys])
             yield pa.RecordBatch.from_arrays(
                 [
@@ -241,7 +238,9 @@ def _link(similarity: Fraction, block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["src", "dst"], dtype="int64")
 
 
-def link_near_duplicates(docs: DataFrame, width: int = 5, similarity: Fraction = Fraction(4, 5), tile: int = 512) -> DataFrame:
+def link_near_duplicates(
+    docs: DataFrame, width: int = 5, similarity: Fraction = Fraction(4, 5), tile: int = 512, most_groups: int | None = None
+) -> DataFrame:
     """``doc_id, n_shingles, component_id``: documents joined by chains of similar pairs.
 
     ``docs`` has ``doc_id`` and ``text``. Words are runs of non-whitespace, A-Z read as a-z;
@@ -253,12 +252,17 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, similarity: Fraction =
     Equal sets count as one document until the end, so any number of copies costs one row
     each. A block of more than ``tile`` documents is split into pairs of slots that are
     compared as separate groups; no task holds more than two slots.
+
+    The result is exact. ``most_groups`` trades that for disk: a document then meets others
+    through that many groups per size class. With 64, each of which stays equal with a chance
+    of at least 1/3 in two sets that just link, a link of long documents is missed with a
+    chance below 1e-11 if their differences are spread at random.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "near_duplicates")
     docs = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     schema = "doc_id bigint, n_shingles bigint, mark bigint, mark2 bigint, keys array<bigint>, counts binary"
-    profile = docs.mapInArrow(lambda b: _profile(width, similarity, b), schema)
+    profile = docs.mapInArrow(lambda b: _profile(width, similarity, most_groups, b), schema)
     profile.write.parquet(f"{folder}/profile")
     profile = spark.read.parquet(f"{folder}/profile")
 
@@ -293,7 +297,9 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, similarity: Fraction =
     return labelled.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def without_near_duplicates(docs: DataFrame, width: int = 5, similarity: Fraction = Fraction(4, 5)) -> DataFrame:
+def without_near_duplicates(
+    docs: DataFrame, width: int = 5, similarity: Fraction = Fraction(4, 5), most_groups: int | None = None
+) -> DataFrame:
     """One document of each group of near duplicates, that with the smallest ``doc_id``."""
-    linked = link_near_duplicates(docs, width, similarity).where("component_id < doc_id").select("doc_id")
+    linked = link_near_duplicates(docs, width, similarity, most_groups=most_groups).where("component_id < doc_id").select("doc_id")
     return docs.join(linked, "doc_id", "left_anti").select(*docs.columns)
