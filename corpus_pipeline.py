@@ -20,7 +20,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The first document of every group of near duplicates."""
-    return without_near_duplicates(docs)
+    return without_near_duplicates(docs, most_groups=64)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
