@@ -79,14 +79,15 @@ def meeting_keys(s: np.ndarray, limits: list[int], similarity: Fraction, most_gr
         spare = 1 + apart // 16 if apart else 0
         long = most_groups is not None and apart > most_groups
         groups = apart if long else apart + 1 + spare
+        # The smaller of two sets bounds how far they are apart, so its first groups are enough.
+        used = most_groups if long else min(apart, int(size * (1 - similarity) / similarity)) + 1 + spare
         group = ((s >> U64(32)) * U64(groups)) >> U64(32)  # grows with the hash, so groups are runs
-        if long:
-            group = group[: np.searchsorted(group, U64(most_groups))]
+        group = group[: np.searchsorted(group, U64(used))]
         first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]])) if len(group) else np.zeros(0, np.int64)
         if len(first):
             content = np.add.reduceat(mix(s[: len(group)]), first)
             keys.append(mix(content + mix(group[first] + U64((level + 1) << 32))))
-        if not long and groups - len(first) > spare:
+        if not long and used - len(first) > spare:
             least = -(-similarity.numerator * size // similarity.denominator)
             keys.append(mix(s[: size - least + 1] + U64(level + 1)))
     return np.concatenate(keys) if keys else np.zeros(0, U64)
