@@ -127,6 +127,36 @@ def replace_day(spark: SparkSession, day_rows: DataFrame, path: str, day: str) -
     return n
 
 
+def roll_back_loads(spark: SparkSession, raw_path: str, curated_path: str, load_day: str, as_of) -> int:
+    """Take back all loads stamped on ``load_day``; returns the curated readings that came from them.
+
+    The curated table is repaired first, from raw rows of other loads: a reading gets its
+    newest good version or disappears. Then the faulty rows leave the raw table. Only days
+    that hold faulty rows are rewritten, and after a stop a rerun ends with the same tables.
+    """
+    faulty = F.coalesce(F.col(W.VERSION).startswith(load_day), F.lit(False))
+    for path, schema in ((curated_path, W.CURATED_SCHEMA), (raw_path, W.RAW_SCHEMA)):
+        finish_rewrite(spark, path, W.DAY, schema)
+    target, readings = read_table(spark, curated_path, W.CURATED_SCHEMA), read_table(spark, raw_path, W.RAW_SCHEMA)
+    bad = target.where(faulty)
+    days, repaired = _touched_days(bad), bad.count()
+    if days:
+        good = curate(readings.where(~faulty).join(bad.select(*W.KEY), W.KEY, "left_semi"), as_of)
+        kept = target.where(partition_filter(W.DAY, days) & ~faulty)
+        # A good version may lie on another day than the faulty one, if a row's day disagrees with its hour.
+        others = [d for d in _touched_days(good) if d not in days]
+        rows = kept.unionByName(target.where(partition_filter(W.DAY, others))).unionByName(good)
+        staged = stage(rows, curated_path, W.DAY)
+        rewrite_days(spark, staged, curated_path, W.DAY, days + others, W.CURATED_SCHEMA)
+        discard_stage(spark, staged)
+    days = _touched_days(readings.where(faulty))
+    if days:
+        staged = stage(readings.where(partition_filter(W.DAY, days) & ~faulty), raw_path, W.DAY)
+        rewrite_days(spark, staged, raw_path, W.DAY, days, W.RAW_SCHEMA)
+        discard_stage(spark, staged)
+    return repaired
+
+
 # --- jobs of (spark, tables_root) -------------------------------------------------
 
 
@@ -178,6 +208,22 @@ def curated_full_rebuild(spark: SparkSession, root: str, as_of=W.SAMPLE_CLOCK) -
     return read_table(spark, path, W.CURATED_SCHEMA)
 
 
+def bad_load_rollback(spark: SparkSession, root: str, load_day: str = "2024-03-30", as_of=W.SAMPLE_CLOCK) -> DataFrame:
+    """The curated table after a day of faulty loads was taken back.
+
+    Works on copies of the days that hold faulty rows or other versions of their readings.
+    """
+    folder = new_run(spark, "bad_load_rollback")
+    raw_path, curated_path = f"{folder}/raw_weather", f"{folder}/curated_weather"
+    readings, target = raw(spark, root), curated(spark, root)
+    bad = target.where(F.col(W.VERSION).startswith(load_day)).select(*W.KEY, W.DAY)
+    versions = _touched_days(readings.where(F.col(W.VERSION).startswith(load_day)))
+    import_days(readings, raw_path, matching_partitions(readings, bad, versions))
+    others = import_days(target, curated_path, {*_touched_days(bad), *_touched_days(readings.join(bad.select(*W.KEY), W.KEY, "left_semi"))})
+    roll_back_loads(spark, raw_path, curated_path, load_day, as_of)
+    return read_table(spark, curated_path, W.CURATED_SCHEMA).unionByName(others)
+
+
 def curated_as_of_load_time(spark: SparkSession, root: str, cutoff: str = "2024-03-20T00:00:00") -> DataFrame:
     """Time travel: every reading as it stood at ``cutoff``, from versions loaded by then."""
     r = raw(spark, root).where(F.col(W.VERSION).isNotNull() & (F.col(W.VERSION) <= F.lit(cutoff)))
@@ -318,3 +364,9 @@ CURRENT_CONDITIONS_SQL = (
     f"PARTITION BY ciudad ORDER BY timestamp_hora DESC, {_NEWEST_FIRST}) AS rn FROM raw_weather "
     "WHERE timestamp_hora <= '2024-03-31T14:00') WHERE rn = 1"
 )
+CURATED_AFTER_ROLLBACK_SQL = (
+    f"WITH s AS ({_curated_sql('cargado_en_utc IS NULL OR NOT starts_with(cargado_en_utc, ' + chr(39) + '2024-03-30' + chr(39) + ')')}), "
+    "bad AS (SELECT * FROM curated_weather WHERE starts_with(cargado_en_utc, '2024-03-30')) "
+    "SELECT * FROM curated_weather WHERE cargado_en_utc IS NULL OR NOT starts_with(cargado_en_utc, '2024-03-30') "
+    "UNION ALL SELECT * FROM s WHERE EXISTS (SELECT 1 FROM bad WHERE bad.ciudad = s.ciudad AND bad.timestamp_hora = s.timestamp_hora)"
+)

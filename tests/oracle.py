@@ -17,6 +17,7 @@ TABLES = [
     "curated_writes",
     "curated_weather",
     "trigger_runs",
+    "events",
 ]
 
 

@@ -19,6 +19,7 @@ CASES = [
     (C.curated_day_replace, C.CURATED_WITH_DAY_REPLACED_SQL),
     (C.curated_full_rebuild, C.ALL_NEWEST_READINGS_SQL),
     (C.curated_as_of_load_time, C.READINGS_AS_LOADED_BY_CUTOFF_SQL),
+    (C.bad_load_rollback, C.CURATED_AFTER_ROLLBACK_SQL),
     (C.curated_reconcile, C.CURATED_RECONCILIATION_SQL),
     (C.merge_actions, C.TODAYS_MERGE_ACTIONS_SQL),
     (C.current_conditions, C.CURRENT_CONDITIONS_SQL),
@@ -170,3 +171,17 @@ def test_upsert_job_writes_only_the_days_it_changes(spark, sf001):
     got = C.curated_upsert(spark, sf001)
     written = {f.split("fecha=")[1].split("/")[0] for f in got.inputFiles() if "fecha=" in f}
     assert written == {"2024-03-31"}
+
+
+def test_rollback_removes_exactly_the_faulty_rows_and_repeats(spark, sf001, tmp_folder):
+    from isobar.plans.common import curated, raw
+
+    paths = [os.path.join(tmp_folder, t) for t in ("raw", "cur")]
+    raw(spark, sf001).write.partitionBy("fecha").parquet(paths[0])
+    curated(spark, sf001).write.partitionBy("fecha").parquet(paths[1])
+    rows = lambda: [sorted(map(repr, read_table(spark, p, s).collect())) for p, s in zip(paths, (W.RAW_SCHEMA, W.CURATED_SCHEMA))]
+    good = raw(spark, sf001).where("cargado_en_utc IS NULL OR NOT startswith(cargado_en_utc, '2024-03-30')")
+    assert C.roll_back_loads(spark, *paths, "2024-03-30", W.SAMPLE_CLOCK) > 0
+    once = rows()
+    assert once[0] == sorted(map(repr, good.collect()))
+    assert C.roll_back_loads(spark, *paths, "2024-03-30", W.SAMPLE_CLOCK) == 0 and rows() == once
