@@ -25,3 +25,16 @@ def valid_coordinates(lat: Column, lon: Column) -> Column:
         & lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0),
         F.lit(False),
     )
+
+
+def globe_xyz(lat: Column, lon: Column, radius_km: float = EARTH_RADIUS_KM) -> tuple[Column, Column, Column]:
+    """A point given in degrees as km along three axes from the centre of the globe."""
+    p, q = F.radians(lat), F.radians(lon)
+    return radius_km * F.cos(p) * F.cos(q), radius_km * F.cos(p) * F.sin(q), radius_km * F.sin(p)
+
+
+def arc_km(a: list[Column], b: list[Column], radius_km: float = EARTH_RADIUS_KM) -> Column:
+    """Great-circle distance of two points on axes, equally precise for near and opposite ones."""
+    cross = [a[i] * b[j] - a[j] * b[i] for i, j in ((1, 2), (2, 0), (0, 1))]
+    dot = a[0] * b[0] + a[1] * b[1] + a[2] * b[2]
+    return radius_km * F.atan2(F.sqrt(cross[0] * cross[0] + cross[1] * cross[1] + cross[2] * cross[2]), dot)
