@@ -31,18 +31,3 @@ def latest_per_key(
     order = [F.col(version).desc_nulls_last(), *_tie_breakers(df, keys, version, tie_breakers)]
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Each distinct row once; NULL equals NULL, as in SQL ``DISTINCT``.
-
-    Spark aggregates partially before the shuffle, so repeated appends of one batch
-    collapse map-side.
-    """
-    return df.dropDuplicates()
-
-
-def with_copies(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Distinct rows of ``columns`` with ``n_copies``, the number of identical rows."""
-    columns = list(columns or df.columns)
-    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_copies"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _SCALE = float(2**63)
+BLOCK = 1000  # copies of one row that draw together
 
 
 def _uniform(*cols) -> F.Column:
@@ -22,13 +23,16 @@ def bernoulli_sample_with_floor(df: DataFrame, strata: Sequence[str], fraction:
     Randomness comes from a hash of the seed, the row's values and its copy number
     among identical rows, so the sample depends only on the data, never on
     partitioning or task order. Identical rows are first counted per distinct row
-    (partial aggregation), and each copy draws on its own.
+    (partial aggregation), and each copy draws on its own, a thousand copies at a time.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     row_hash = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
     counted = counted.withColumn("__h", row_hash)
-    copies = F.sequence(F.lit(1), F.col("__copies").cast("int"))
+    last_block = F.floor((F.col("__copies") - 1) / BLOCK).cast("int")
+    counted = counted.withColumn("__block", F.explode(F.sequence(F.lit(0), last_block)))
+    done = F.col("__block") * BLOCK
+    copies = F.sequence(done + 1, F.least(F.col("__copies").cast("int"), done + BLOCK))
     draws = F.filter(copies, lambda i: _uniform(F.lit(seed), F.col("__h"), i) < F.lit(fraction))
     picked = counted.withColumn("__k", F.size(draws))
     sample = picked.where(F.col("__k") > 0).withColumn("__rep", F.explode(F.sequence(F.lit(1), F.col("__k"))))

@@ -101,16 +101,22 @@ def upsert_table(spark: SparkSession, source: DataFrame, path: str, keys=tuple(W
     if not days:
         discard_stage(spark, staged_source_path)
         return 0
-    target = read_table(spark, path, W.CURATED_SCHEMA)
-    touched = matching_partitions(target, src, days, keys)
-    target_days = target.where(partition_filter(W.DAY, touched))
-    merged = upsert(target_days, src, list(keys))
-    merged_path = stage(merged, path, W.DAY)
-    staged = read_table(spark, merged_path, W.CURATED_SCHEMA)
-    n = staged.count()
+    touched = matching_partitions(read_table(spark, path, W.CURATED_SCHEMA), src, days, keys)
+    n = merge_days(spark, src, path, touched, keys)
+    discard_stage(spark, staged_source_path)
+    return n
+
+
+def merge_days(spark: SparkSession, source: DataFrame, path: str, touched: list, keys=tuple(W.KEY)) -> int:
+    """Merge a stored ``source`` into the ``touched`` days of the table at ``path``; returns the rows written.
+
+    ``source`` has one row per key and ``touched`` comes from :func:`matching_partitions`.
+    """
+    target = read_table(spark, path, W.CURATED_SCHEMA).where(partition_filter(W.DAY, touched))
+    merged_path = stage(upsert(target, source, list(keys)), path, W.DAY)
+    n = read_table(spark, merged_path, W.CURATED_SCHEMA).count()
     rewrite_days(spark, merged_path, path, W.DAY, touched, W.CURATED_SCHEMA)
     discard_stage(spark, merged_path)
-    discard_stage(spark, staged_source_path)
     return n
 
 
@@ -173,8 +179,11 @@ def _merged(spark: SparkSession, target: DataFrame, source: DataFrame, job: str)
     folder = new_run(spark, job)
     path = f"{folder}/curated_weather"
     source = read_table(spark, stage(source, f"{folder}/source", W.DAY), W.CURATED_SCHEMA)
-    others = import_days(target, path, matching_partitions(target, source, _touched_days(source)))
-    upsert_table(spark, source, path)
+    assert_unique_keys(source, W.KEY)
+    touched = matching_partitions(target, source, _touched_days(source))
+    others = import_days(target, path, touched)
+    if touched:
+        merge_days(spark, source, path, touched)
     return read_table(spark, path, W.CURATED_SCHEMA).unionByName(others)
 
 

@@ -53,23 +53,18 @@ def forecast_errors(readings: DataFrame, tz: str = W.TIMEZONE) -> DataFrame:
     """Earlier versions' temperature against the final version, with their lead time.
 
     The final value of a key comes from its rows with the greatest stamp; keys whose
-    final rows disagree or lack a temperature are dropped. A grouped aggregation (not
-    a window) finds it, so a hot key is combined map-side.
+    final rows disagree or lack a temperature are dropped. One grouped aggregation (not
+    a window) finds it, so a hot key is combined map-side: the greatest (stamp, value)
+    belongs to the greatest stamp.
     """
     r = readings.where(F.col(W.VERSION).isNotNull())
-    last = r.groupBy(*W.KEY).agg(F.max(W.VERSION).alias("__last"))
+    t = F.col("temperatura_c")
+    at_last = lambda value: F.max(F.struct(F.col(W.VERSION).alias("stamp"), value.alias("value")))
     finals = (
-        r.join(last, W.KEY)
-        .where(F.col(W.VERSION) == F.col("__last"))
-        .groupBy(*W.KEY, "__last")
-        .agg(
-            F.min("temperatura_c").alias("__fmin"),
-            F.max("temperatura_c").alias("__fmax"),
-            F.count("temperatura_c").alias("__fn"),
-            F.count(F.lit(1)).alias("__n"),
-        )
-        .where((F.col("__fn") == F.col("__n")) & (F.col("__fmin") == F.col("__fmax")))
-        .select(*W.KEY, "__last", F.col("__fmin").alias("final"))
+        r.groupBy(*W.KEY)
+        .agg(at_last(t).alias("__most"), at_last(-t).alias("__least"), at_last(t.isNull()).alias("__lacks"))
+        .where(~F.col("__lacks.value") & (F.col("__most.value") == -F.col("__least.value")))
+        .select(*W.KEY, F.col("__most.stamp").alias("__last"), F.col("__most.value").alias("final"))
     )
     earlier = r.where(F.col("temperatura_c").isNotNull()).join(finals, W.KEY).where(F.col(W.VERSION) < F.col("__last"))
     hour_start = F.unix_seconds(local_hour_instant(F.col("timestamp_hora"), tz))

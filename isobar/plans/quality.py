@@ -8,7 +8,7 @@ combine on its key; nothing gathers a place's rows into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isobar import weather as W
@@ -124,13 +124,17 @@ def missing_hours_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tied_versions_report(spark: SparkSession, root: str) -> DataFrame:
-    """Reading keys whose newest load stamp is shared by different rows."""
-    r = raw(spark, root)
+    """Reading keys whose newest load stamp is shared by different rows.
+
+    Copies are counted first, so a reading that was appended over and over is one row when
+    versions are ranked; the ranking forwards only the newest of each task.
+    """
+    r = raw(spark, root).dropna(subset=[*W.KEY, W.VERSION])
     distinct = r.groupBy(*W.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("__c"))
-    newest = r.groupBy(*W.KEY).agg(F.max(W.VERSION).alias("newest_stamp")).where(F.col("newest_stamp").isNotNull())
-    top = distinct.join(newest, W.KEY).where(F.col(W.VERSION) == F.col("newest_stamp"))
+    newest_first = Window.partitionBy(*W.KEY).orderBy(F.col(W.VERSION).desc())
+    top = distinct.withColumn("__rank", F.rank().over(newest_first)).where(F.col("__rank") == 1)
     return (
-        top.groupBy(*W.KEY, "newest_stamp")
+        top.groupBy(*W.KEY, F.col(W.VERSION).alias("newest_stamp"))
         .agg(
             F.sum("__c").alias("n_rows"),
             F.count(F.lit(1)).alias("n_distinct"),

@@ -62,12 +62,3 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared root."""
     return f"{shared_root(spark)}/isobar/{job}/run-{uuid.uuid4().hex[:12]}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the shared root when the session has none set."""
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(shared_root(spark))
-    except Exception:
-        pass

@@ -44,34 +44,32 @@ def _trigger(writer, available_now: bool):
 def ingest_stream(
     spark: SparkSession, responses: DataFrame, raw_path: str, quarantine_path: str, checkpoint: str,
     available_now: bool = True,
-) -> tuple[StreamingQuery, StreamingQuery]:
-    """Continuously flatten landed responses into the raw table (file sink, partitioned
-    by ``fecha``) and land unusable responses in a quarantine table.
+) -> StreamingQuery:
+    """Continuously flatten landed responses into the raw table (partitioned by ``fecha``)
+    and land unusable responses in a quarantine table.
 
-    Each row is stamped with its response's fetch time (UTC text, whole seconds). The
-    file sink's commit log makes each micro-batch visible exactly once, so a restart
-    from the checkpoint neither loses nor repeats rows.
+    Each row is stamped with its response's fetch time (UTC text, whole seconds). A
+    micro-batch is read and decoded once for both tables. It writes below its batch id, which
+    a retried batch replaces, so a restart neither loses nor repeats rows.
     """
-    c = R.classify(responses)
     stamp = F.date_format(F.col("requested_at"), "yyyy-MM-dd'T'HH:mm:ss")
-    rows = R.flatten(c, stamp)
-    rejects = c.where(F.col("outcome") != "ok").select("resp_id", "city", "http_status", "outcome", "error")
-    q_rows = _trigger(
-        rows.writeStream.format("parquet").partitionBy(W.DAY).option("checkpointLocation", f"{checkpoint}/rows"),
-        available_now,
-    ).start(raw_path)
-    q_rej = _trigger(
-        rejects.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint}/rejects"), available_now
-    ).start(quarantine_path)
-    return q_rows, q_rej
+
+    def apply(df: DataFrame, batch_id: int) -> None:
+        decoded = R.classify(df).drop("body").persist()
+        rejects = decoded.where(F.col("outcome") != "ok").select("resp_id", "city", "http_status", "outcome", "error")
+        rejects.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        rows = balanced(R.flatten(decoded, stamp), W.DAY)
+        rows.write.mode("overwrite").partitionBy(W.DAY).parquet(f"{raw_path}/batch_id={batch_id}")
+        decoded.unpersist()
+
+    return _trigger(responses.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), available_now).start()
 
 
 def stream_ingest_responses(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the landed responses as a stream; returns the rows appended to the raw sink."""
     folder = new_run(spark, "stream_ingest_responses")
     src = read_stream(spark, table_pattern(root, "api_responses"), API_RESPONSES_SCHEMA)
-    for q in ingest_stream(spark, src, f"{folder}/raw_weather", f"{folder}/quarantine", f"{folder}/checkpoint"):
-        run_available(q)
+    run_available(ingest_stream(spark, src, f"{folder}/raw_weather", f"{folder}/quarantine", f"{folder}/checkpoint"))
     return spark.read.schema(W.RAW_SCHEMA).parquet(f"{folder}/raw_weather").select(*W.RAW_COLUMNS)
 
 

@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from isobar.operators.sampling import bernoulli_sample_with_floor
 from isobar.plans import quality as Q
 from tests.oracle import assert_same, duck
 
@@ -107,3 +108,8 @@ def test_small_counts_are_exact_even_when_another_count_is_large(spark):
     )
     r = distinct_counts(df, ["fecha"], {"keys_est": F.struct("ciudad", "h"), "cities_est": F.col("ciudad")}).first()
     assert r.cities_est == 3 and abs(r.keys_est - 3000) <= 150
+
+
+def test_each_copy_of_a_row_draws_on_its_own(spark):
+    df = spark.range(1).selectExpr("'a' AS place", "explode(sequence(1, 5000)) AS n").select("place")
+    assert 900 < bernoulli_sample_with_floor(df, ["place"], 0.2, 1).count() < 1100

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from isobar import weather as W
 from isobar.plans.common import curated, raw
+from isobar.sources.responses import response_outcomes_frame
 from isobar.streaming import jobs as S
 from isobar.streaming.common import read_stream, run_available
 from tests.oracle import assert_same
@@ -38,6 +39,17 @@ def _landing(spark, df, folder, parts=6, seed=5):
     return folder
 
 
+def test_each_response_is_ingested_or_set_aside_once(spark, sf001, tmp_folder):
+    responses = spark.read.schema(S.API_RESPONSES_SCHEMA).parquet(f"{sf001}/api_responses.parquet")
+    land = _landing(spark, responses, os.path.join(tmp_folder, "land"))
+    src = read_stream(spark, f"{land}/*/*.parquet", S.API_RESPONSES_SCHEMA, max_files_per_trigger=1)
+    sink, aside = os.path.join(tmp_folder, "raw"), os.path.join(tmp_folder, "aside")
+    run_available(S.ingest_stream(spark, src, sink, aside, os.path.join(tmp_folder, "ck")))
+    assert_same(spark.read.schema(W.RAW_SCHEMA).parquet(sink).select(*W.RAW_COLUMNS), sf001, S.STREAM_INGEST_ROWS_SQL)
+    outcomes = response_outcomes_frame(responses).where("outcome <> 'ok'").select("resp_id", "outcome")
+    assert sorted(spark.read.parquet(aside).select("resp_id", "outcome").collect()) == sorted(outcomes.collect())
+
+
 def _newest_stamps(df):
     return {(r.ciudad, r.timestamp_hora): r.m for r in df.groupBy("ciudad", "timestamp_hora").agg(F.max("cargado_en_utc").alias("m")).collect()}
 
