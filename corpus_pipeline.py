@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from isobar.llm.decontamination import without_contaminated
-from isobar.llm.mixing import mix_sources
+from isobar.llm.mixing import take_mix
 from isobar.llm.near_duplicates import without_near_duplicates
 from isobar.llm.queries import SOURCE_WEIGHTS
 from isobar.llm.secrets import redact
@@ -34,8 +34,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """How many words the final mix takes from each document that is left."""
-    return mix_sources(docs, SOURCE_WEIGHTS)
+    """The documents of the final mix, with how many words it takes from each."""
+    return take_mix(docs, SOURCE_WEIGHTS)
 
 
 STAGES = [

@@ -225,7 +225,12 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, length: int = 10, block
     return docs.select("doc_id", "text").mapInArrow(lambda batches: _search(blocks, batches), HITS)
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10) -> DataFrame:
-    """Documents that repeat no window of a benchmark text; columns stay as they are."""
-    found = find_passages(docs, benchmark, length).where(F.size("spans") > 0).select("doc_id")
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, length: int = 10, least_words: int = 5) -> DataFrame:
+    """Documents that repeat no window of a benchmark text; columns stay as they are.
+
+    Benchmark texts of fewer than ``least_words`` words are left out: ordinary prose has
+    such phrases too, and a document is not contaminated because it says "the answer".
+    """
+    telling = benchmark.where(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")) >= least_words)
+    found = find_passages(docs, telling, length).where(F.size("spans") > 0).select("doc_id")
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)

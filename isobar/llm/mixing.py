@@ -91,3 +91,21 @@ def mix_sources(
     rest = budget - epochs * F.col("source_size")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - start))
     return placed.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+
+
+def take_mix(docs: DataFrame, weights: list[float], share: float = 1.5, most_epochs: float = 2.0, seed: int = 0) -> DataFrame:
+    """The documents of the mix with all their columns, and how many words it takes from each.
+
+    Adds ``size, source_size, target, taken`` of :func:`mix_sources`, replacing columns of these
+    names. Documents that the mix takes nothing from are left out. A document taken more than
+    once is one row with ``taken`` above its ``size``; repeated rows are taken alike.
+    """
+    measures = ["size", "source_size", "target", "taken"]
+    mixed = mix_sources(docs, weights, share, most_epochs, seed).where("taken > 0")
+    mixed = mixed.groupBy(F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size")).agg(
+        *[F.max(c).alias(f"_{c}") for c in measures[1:]]
+    )
+    own = docs.drop(*measures)
+    same = own["doc_id"].eqNullSafe(F.col("_id")) & own["source"].eqNullSafe(F.col("_source"))
+    joined = own.join(mixed, same & (word_count(own["text"]) == F.col("_size")))
+    return joined.select(*[own[c] for c in own.columns], *[F.col(f"_{c}").alias(c) for c in measures])

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from math import inf
 
 import numpy as np
 import pandas as pd
@@ -70,25 +72,58 @@ def _seeds(width: int, span: int, batches: Iterator[pa.RecordBatch]) -> Iterator
                 )
 
 
+class RecentMaxima:
+    """A Fenwick tree over places: the greatest value in the first places, of those added recently.
+
+    Every node queues the values that could still become its greatest, so old ones leave
+    from the front as the search moves on.
+    """
+
+    def __init__(self, size: int):
+        self.size, self.nodes = size, defaultdict(deque)
+
+    def add(self, place: int, when: int, value: tuple) -> None:
+        node = place + 1
+        while node <= self.size:
+            queue = self.nodes[node]
+            while queue and queue[-1][1] <= value:
+                queue.pop()
+            queue.append((when, value))
+            node += node & -node
+
+    def best(self, places: int, since: int) -> tuple:
+        found = (-inf, -1)
+        while places:
+            if queue := self.nodes.get(places):
+                while queue and queue[0][0] < since:
+                    queue.popleft()
+                if queue:
+                    found = max(found, queue[0][1])
+            places -= places & -places
+        return found
+
+
 def chain(anchors: list[tuple[int, int]], width: int, gap_cost: float, most_gap: int) -> list[list[tuple[int, int]]]:
     """Split matches (at, first) into the best chains that advance on both sides.
 
-    A chain earns up to ``width`` words a match and pays ``gap_cost`` per word skipped on
-    either side. Only matches within ``most_gap`` words on both sides can precede another,
-    so passages further apart make chains of their own.
+    A chain earns ``width`` a match and pays ``gap_cost`` per word it advances on either
+    side. Only matches within ``most_gap`` words on both sides can precede another, so
+    passages further apart make chains of their own. The words before ``first`` lie in its own
+    block of ``most_gap`` places and, from the same offset on, in the block before; one tree
+    per block answers for its beginning and one, in reverse, for its end.
     """
-    anchors = sorted(set(anchors))
+    # Of matches at one place the last comes first, so none of them can precede another.
+    anchors = sorted(set(anchors), key=lambda m: (m[0], -m[1]))
     score, before = [float(width)] * len(anchors), [-1] * len(anchors)
-    start = 0
+    heads, tails = (defaultdict(lambda: RecentMaxima(most_gap)) for _ in range(2))
     for i, (at, first) in enumerate(anchors):
-        while anchors[start][0] < at - most_gap:
-            start += 1
-        for j in range(start, i):
-            ahead, along = at - anchors[j][0], first - anchors[j][1]
-            if ahead > 0 and 0 < along <= most_gap:
-                joined = score[j] + min(width, ahead, along) - gap_cost * (ahead + along)
-                if joined > max(width, score[i]):
-                    score[i], before[i] = joined, j
+        block, offset = divmod(first, most_gap)
+        since, paid = at - most_gap, gap_cost * (at + first)
+        value, j = max(heads[block].best(offset, since), tails[block - 1].best(most_gap - offset, since))
+        if value > paid:
+            score[i], before[i] = width + value - paid, j
+        heads[block].add(offset, at, (score[i] + paid, i))
+        tails[block].add(most_gap - 1 - offset, at, (score[i] + paid, i))
     chains, used = [], set()
     for i in sorted(range(len(anchors)), key=lambda i: -score[i]):
         own = []

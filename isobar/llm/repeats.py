@@ -131,7 +131,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, gram: int = 32) -> DataFr
     document with a smaller ``doc_id`` or before it in the same one; overlapping copies
     count. ``removed`` lists the maximal removed runs in bytes (end exclusive), ``kept`` the
     UTF-8 bytes that stay; a cut may split a character. NULL and short texts stay whole,
-    rows without a ``doc_id`` are left out.
+    rows without a ``doc_id`` are left out. Repeated rows are one text and are cut alike.
 
     What is shuffled is one small row per stretch of some 35 windows. Stretches that equal
     an earlier one go as a whole; only those that share a gram and half the rest of a window
@@ -143,7 +143,10 @@ def remove_repeats(docs: DataFrame, length: int = 100, gram: int = 32) -> DataFr
     cut = docs.mapInArrow(lambda b: _cut(length, gram, b), STRETCHES)
     order = Window.partitionBy("name").orderBy("content", "doc_id", "start")
     group = Window.partitionBy("name")
-    cut = cut.withColumn("copy", F.coalesce(F.lag("content").over(order) == F.col("content"), F.lit(False)))
+    # The same place of a repeated row is no earlier copy.
+    place = F.struct("doc_id", "start")
+    copy = (F.lag("content").over(order) == F.col("content")) & (F.lag(place).over(order) != place)
+    cut = cut.withColumn("copy", F.coalesce(copy, F.lit(False)))
     cut = cut.withColumn("shared", F.min("content").over(group) != F.max("content").over(group))
     cut.where("copy OR shared").select("doc_id", "at", "start", "end", "copy").write.parquet(f"{folder}/known")
     known = spark.read.parquet(f"{folder}/known")
@@ -155,7 +158,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, gram: int = 32) -> DataFr
     sides = sides.withColumn("n", F.count(F.lit(1)).over(group)).where("n > 1").select("doc_id", "start", "end").distinct()
     windows = docs.join(per_document(sides, "start", "end"), "doc_id")
     windows = windows.mapInArrow(lambda b: _pieces(length, b), "name bigint, doc_id bigint, start bigint")
-    earlier = F.lag("name").over(Window.partitionBy("name").orderBy("doc_id", "start")).isNotNull()
+    earlier = F.lag(place).over(Window.partitionBy("name").orderBy("doc_id", "start")) != place
     windows = windows.withColumn("copy", earlier).where("copy").select("doc_id", "start", (F.col("start") + length).alias("end"))
     copies = per_document(known.where("copy").select("doc_id", "start", "end").union(windows), "start", "end")
     return docs.join(copies, "doc_id", "left").mapInArrow(_remove, f"doc_id bigint, kept binary, removed {SPANS}")
