@@ -113,3 +113,16 @@ def test_small_counts_are_exact_even_when_another_count_is_large(spark):
 def test_each_copy_of_a_row_draws_on_its_own(spark):
     df = spark.range(1).selectExpr("'a' AS place", "explode(sequence(1, 5000)) AS n").select("place")
     assert 900 < bernoulli_sample_with_floor(df, ["place"], 0.2, 1).count() < 1100
+
+
+def test_a_sampled_place_without_a_name_gets_no_further_row(spark):
+    df = spark.range(50).selectExpr("CAST(NULL AS string) AS place", "id")
+    assert bernoulli_sample_with_floor(df, ["place"], 1.0, 1).count() == 50
+    assert bernoulli_sample_with_floor(df, ["place"], 0.0, 1).count() == 1
+
+
+def test_sampling_compares_only_rows_that_can_be_drawn(spark):
+    df = spark.range(20000).selectExpr("id % 3 AS place", "id")
+    sample = bernoulli_sample_with_floor(df, ["place"], 0.01, 1)
+    assert 140 < sample.count() < 260
+    assert "exists(" in sample._jdf.queryExecution().optimizedPlan().toString()
