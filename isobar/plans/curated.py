@@ -81,6 +81,8 @@ def matching_partitions(target: DataFrame, source: DataFrame, days: list, keys=t
     others = target.where(
         F.col(W.HOUR).between(lo, hi) & ~F.coalesce(partition_filter(W.DAY, days), F.lit(False))
     ).select(*keys, W.DAY)
+    if others.isEmpty():
+        return list(days)
     stray = others.join(source.select(*keys), list(keys), "left_semi").select(W.DAY).distinct().collect()
     return list(days) + [r[0] for r in stray]
 

@@ -119,33 +119,26 @@ def _key_day(df: DataFrame) -> DataFrame:
 def upsert_batch_guarded(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType, part: str) -> None:
     """Merge one micro-batch into the table at ``path`` keeping the newest version per key.
 
-    The batch is first reduced to its newest row per key, then merged with the
-    table's touched partitions only (a ``row_number`` over target and batch, target
-    first on equal stamps), staged, and written back partition by partition.
-    Re-applying the same batch leaves the table unchanged.
+    The batch is merged with the table's touched partitions only (a ``row_number`` over
+    target and batch, target first on equal stamps), staged, and written back partition
+    by partition. Re-applying the same batch leaves the table unchanged.
     """
     finish_rewrite(spark, path, part, schema)
-    batch_path = stage(latest_per_key(batch, W.KEY, W.VERSION), path + "__batch", part)
-    staged_batch = read_table(spark, batch_path, schema)
-    days = [r[0] for r in staged_batch.select(part).distinct().collect()]
+    days = [r[0] for r in batch.select(part).distinct().collect()]
     if not days:
-        discard_stage(spark, batch_path)
         return
     try:
         existing = read_table(spark, path, schema)
     except AnalysisException:  # first batch: the table does not exist yet
         existing = None
     if existing is None:
-        touched = days
-        target = spark.createDataFrame([], schema)
+        touched, merged = days, latest_per_key(batch, W.KEY, W.VERSION)
     else:
-        touched = matching_partitions(existing, staged_batch, days) if part == W.DAY else days
-        target = existing.where(partition_filter(part, touched))
-    merged = guarded_upsert(target, staged_batch, W.KEY, W.VERSION)
+        touched = matching_partitions(existing, batch, days) if part == W.DAY else days
+        merged = guarded_upsert(existing.where(partition_filter(part, touched)), batch, W.KEY, W.VERSION)
     merged_path = stage(merged, path, part)
     rewrite_days(spark, merged_path, path, part, touched, schema)
     discard_stage(spark, merged_path)
-    discard_stage(spark, batch_path)
 
 
 STATE_SCHEMA = T.StructType(LATEST_SCHEMA.fields + [T.StructField("key_day", T.StringType())])

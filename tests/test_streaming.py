@@ -130,3 +130,17 @@ def test_dedup_over_many_batches_passes_each_row_once(spark, sf001, tmp_folder):
     sink = os.path.join(tmp_folder, "sink")
     run_available(S.dedup_stream(src, sink, os.path.join(tmp_folder, "ck")))
     assert_same(spark.read.schema(S.PASSED_SCHEMA).parquet(sink).drop("batch_id"), sf001, S.DISTINCT_RAW_ROWS_SQL)
+
+
+def test_a_batch_is_staged_once_and_keeps_the_newest_of_its_rows(spark, tmp_folder, monkeypatch):
+    # Made-up rows: three versions of one reading, in two batches.
+    rows = [dict.fromkeys(W.RAW_COLUMNS) | {"ciudad": "X", "timestamp_hora": "2024-03-01T00:00", "fecha": "2024-03-01",
+            "cargado_en_utc": f"2024-03-0{n}T00:00:00", "temperatura_c": float(n)} for n in (1, 3, 2)]
+    schema = S.LATEST_SCHEMA
+    frame = lambda some: spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames()) for r in some], schema)
+    staged, stage = [], S.stage
+    monkeypatch.setattr(S, "stage", lambda *a, **b: staged.append(a[1]) or stage(*a, **b))
+    for some in (rows[:2], rows[2:]):
+        S.upsert_batch_guarded(spark, frame(some), f"{tmp_folder}/t", schema, W.DAY)
+    assert len(staged) == 2
+    assert [r.temperatura_c for r in spark.read.parquet(f"{tmp_folder}/t").collect()] == [3.0]
