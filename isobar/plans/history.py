@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from isobar import weather as W
 from isobar.functions.timeops import local_hour_instant, parse_stamp, to_utc_datetime
 from isobar.operators.dedup import latest_per_key
-from isobar.plans.common import curated, import_days, new_run, raw
+from isobar.plans.common import curated, gathered, import_days, new_run, raw
 from isobar.sinks.tables import balanced, discard_stage, finish_rewrite, read_table, rewrite_days, stage
 
 LEAD_BUCKETS = [(0, "after"), (6, "0-6"), (12, "6-12"), (24, "12-24"), (48, "24-48")]
@@ -19,10 +19,10 @@ def version_intervals(readings: DataFrame) -> DataFrame:
     """One row per distinct (key, load stamp) with ``valid_to`` (next stamp of the key),
     ``version_no`` (1 for the oldest) and ``is_current``.
 
-    Distinct versions are taken first (a ``row_number() = 1`` per (key, stamp), which
-    Spark limits before the shuffle), so repeated appends do not grow the window.
+    Distinct versions are taken first (a ``row_number() = 1`` per (key, stamp)), so
+    repeated appends do not grow the window. Rows are shuffled once for both steps.
     """
-    v = latest_per_key(readings.where(F.col(W.VERSION).isNotNull()), [*W.KEY, W.VERSION], W.VERSION)
+    v = latest_per_key(gathered(readings.where(F.col(W.VERSION).isNotNull())), [*W.KEY, W.VERSION], W.VERSION)
     w = Window.partitionBy(*W.KEY).orderBy(W.VERSION)
     return v.select(
         *W.RAW_COLUMNS,
@@ -37,7 +37,7 @@ def forecast_version_scd(spark: SparkSession, root: str) -> DataFrame:
     path = f"{folder}/reading_versions"
     schema_cols = [*W.RAW_COLUMNS, "valid_to", "version_no", "is_current"]
     versions = version_intervals(raw(spark, root))
-    balanced(versions, W.DAY).write.mode("overwrite").partitionBy(W.DAY).parquet(path)
+    versions.write.mode("overwrite").partitionBy(W.DAY).parquet(path)
     return spark.read.schema(versions.schema).parquet(path).select(*schema_cols)
 
 

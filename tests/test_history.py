@@ -56,3 +56,10 @@ def test_purge_empties_an_old_day_whose_rows_all_lost(spark, tmp_folder):
     df.write.parquet(f"{root}/raw_weather.parquet")
     out = H.raw_purge_superseded(spark, root)
     assert [(r.fecha, r.cargado_en_utc) for r in out.collect()] == [("2024-03-02", "2024-03-02T00:00:00")]
+
+
+def test_versions_are_shuffled_once(spark, sf001):
+    from isobar.plans.common import raw
+
+    plan = H.version_intervals(raw(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
