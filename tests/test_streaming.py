@@ -144,3 +144,13 @@ def test_a_batch_is_staged_once_and_keeps_the_newest_of_its_rows(spark, tmp_fold
         S.upsert_batch_guarded(spark, frame(some), f"{tmp_folder}/t", schema, W.DAY)
     assert len(staged) == 2
     assert [r.temperatura_c for r in spark.read.parquet(f"{tmp_folder}/t").collect()] == [3.0]
+
+
+def test_staged_days_are_written_back_without_a_shuffle(spark, sf001, tmp_folder, monkeypatch):
+    from isobar.sinks import tables
+
+    r, path = raw(spark, sf001), f"{tmp_folder}/t"
+    staged = tables.stage(r, path, W.DAY)
+    monkeypatch.setattr(tables, "balanced", lambda *a: pytest.fail("gathered again"))
+    tables.rewrite_days(spark, staged, path, W.DAY, [x[0] for x in r.select(W.DAY).distinct().collect()], W.RAW_SCHEMA)
+    assert tables.read_table(spark, path, W.RAW_SCHEMA).exceptAll(r).isEmpty()
