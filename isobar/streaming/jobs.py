@@ -16,7 +16,7 @@ from isobar.functions.timeops import parse_stamp
 from isobar.operators.dedup import latest_per_key
 from isobar.operators.islands import bucketed_gap_sessions
 from isobar.operators.merge import guarded_upsert
-from isobar.plans.common import curated, import_days, new_run, raw
+from isobar.plans.common import curated, gathered, import_days, new_run, raw
 from isobar.plans.curated import matching_partitions
 from isobar.sinks.tables import balanced, discard_stage, finish_rewrite, partition_filter, read_table, rewrite_days, stage
 from isobar.sources import responses as R
@@ -79,6 +79,12 @@ def stream_ingest_responses(spark: SparkSession, root: str) -> DataFrame:
 PASSED_SCHEMA = T.StructType(W.RAW_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
 
 
+def fresh_rows(rows: DataFrame, passed: DataFrame) -> DataFrame:
+    """Each distinct row that is not among ``passed``, laid out for a write by day."""
+    both = rows.withColumn("__passed", F.lit(False)).unionByName(passed.withColumn("__passed", F.lit(True)))
+    return gathered(both).groupBy(*rows.columns).agg(F.max("__passed").alias("__passed")).where("NOT __passed").drop("__passed")
+
+
 def dedup_stream(raw_stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Pass each distinct raw row once, however far apart its copies arrive.
 
@@ -94,8 +100,7 @@ def dedup_stream(raw_stream: DataFrame, sink: str, checkpoint: str, available_no
         except AnalysisException:  # the first batch
             passed = spark.createDataFrame([], PASSED_SCHEMA)
         passed = passed.where((F.col("batch_id") < batch_id) & partition_filter(W.DAY, days))
-        fresh = rows.subtract(passed.select(*W.RAW_COLUMNS))
-        balanced(fresh, W.DAY).write.mode("overwrite").partitionBy(W.DAY).parquet(f"{sink}/batch_id={batch_id}")
+        fresh_rows(rows, passed.select(*W.RAW_COLUMNS)).write.mode("overwrite").partitionBy(W.DAY).parquet(f"{sink}/batch_id={batch_id}")
 
     return _trigger(raw_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), available_now).start()
 

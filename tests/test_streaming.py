@@ -154,3 +154,11 @@ def test_staged_days_are_written_back_without_a_shuffle(spark, sf001, tmp_folder
     monkeypatch.setattr(tables, "balanced", lambda *a: pytest.fail("gathered again"))
     tables.rewrite_days(spark, staged, path, W.DAY, [x[0] for x in r.select(W.DAY).distinct().collect()], W.RAW_SCHEMA)
     assert tables.read_table(spark, path, W.RAW_SCHEMA).exceptAll(r).isEmpty()
+
+
+def test_fresh_rows_are_found_in_one_shuffle(spark, sf001):
+    r = raw(spark, sf001)
+    passed = r.where("hora < 12").distinct()
+    fresh = S.fresh_rows(r, passed)
+    assert fresh._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted(map(repr, fresh.collect())) == sorted(map(repr, r.subtract(passed).collect()))
