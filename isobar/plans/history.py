@@ -100,6 +100,11 @@ def reading_anomaly_scores(spark: SparkSession, root: str, min_n: int = 5, z_lim
     )
 
 
+def distinct_rows(readings: DataFrame) -> DataFrame:
+    """Each distinct row once, laid out for a write by day."""
+    return gathered(readings).dropDuplicates()
+
+
 def raw_compact_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the raw table with each distinct row once (every distinct version stays).
 
@@ -107,7 +112,7 @@ def raw_compact_dedup(spark: SparkSession, root: str) -> DataFrame:
     whenever the job stops.
     """
     path = f"{new_run(spark, 'raw_compact_dedup')}/raw_weather"
-    balanced(raw(spark, root).dropDuplicates(), W.DAY).write.partitionBy(W.DAY).parquet(path)
+    distinct_rows(raw(spark, root)).write.partitionBy(W.DAY).parquet(path)
     return read_table(spark, path, W.RAW_SCHEMA)
 
 

@@ -63,3 +63,10 @@ def test_versions_are_shuffled_once(spark, sf001):
 
     plan = H.version_intervals(raw(spark, sf001))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_distinct_rows_are_shuffled_once_for_the_write_by_day(spark, sf001):
+    from isobar.plans.common import raw
+
+    plan = H.distinct_rows(raw(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
