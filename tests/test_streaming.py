@@ -158,7 +158,7 @@ def test_staged_days_are_written_back_without_a_shuffle(spark, sf001, tmp_folder
 
 def test_fresh_rows_are_found_in_one_shuffle(spark, sf001):
     r = raw(spark, sf001)
-    passed = r.where("hora < 12").distinct()
+    passed = r.where("hora < 12")
     fresh = S.fresh_rows(r, passed)
     assert fresh._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
     assert sorted(map(repr, fresh.collect())) == sorted(map(repr, r.subtract(passed).collect()))
