@@ -8,6 +8,7 @@ from isobar.plans import curated
 from isobar.plans.common import PIECE
 
 JOBS = [
+    curated.current_conditions,
     curated.curated_full_rebuild,
 ]
 
