@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from isobar.plans import blocks, curated
+from isobar.plans import blocks, curated, history
 from isobar.plans.common import PIECE
 
 JOBS = [
+    history.raw_purge_superseded,
     blocks.latest_per_key_all,
     curated.current_conditions,
     curated.curated_full_rebuild,
