@@ -57,16 +57,20 @@ def nearest_in_group(asked: DataFrame, points: DataFrame, group: str, name: str,
         level = level.drop("parts")
     top = level.groupBy(group).agg(F.collect_list(F.struct("cube", *AXES)).alias("parts"))
 
-    def close(edge: float) -> Column:
-        return F.filter("parts", lambda p: _to_cube(p["cube"], edge) <= F.col("bound") + slack)
-
-    bound = F.array_min(F.transform("parts", _chord)).alias("bound")
-    rows = asked.select(*keys, *located).join(top, group, "left").select("*", bound)
-    for edge, parts in zip(EDGES, [*inside[::-1], None]):
-        rows = rows.select(*keys, *AXES, "bound", F.explode_outer(F.transform(close(edge), lambda p: p["cube"])).alias("cube"))
-        if parts is not None:
-            rows = rows.join(parts, [group, "cube"], "left").groupBy(*keys, *AXES)
-            rows = rows.agg(F.flatten(F.collect_list("parts")).alias("parts")).select("*", bound)
+    def narrowed(rows: DataFrame, edge: float) -> DataFrame:
+        """Replace the cubes' shown points with the bound they give and the cubes within it."""
+        rows = rows.withColumn("bound", F.least("bound", F.array_min(F.transform("parts", _chord))))
+        close = F.filter("parts", lambda p: _to_cube(p["cube"], edge) <= F.col("bound") + slack)
+        return rows.select(*keys, *AXES, "bound", F.transform(close, lambda p: p["cube"]).alias("cubes"))
+
+    rows = asked.select(*keys, *located, F.lit(None).cast("double").alias("bound")).join(top, group, "left")
+    rows = narrowed(rows, EDGES[0])
+    for edge, parts in zip(EDGES[1:], inside[::-1]):
+        # A row meets each of its cubes apart, and only what is close in them is brought together.
+        rows = rows.withColumn("cube", F.explode_outer("cubes")).drop("cubes").join(parts, [group, "cube"], "left")
+        rows = narrowed(rows, edge).groupBy(*keys, *AXES).agg(F.min("bound").alias("bound"), F.flatten(F.collect_list("cubes")).alias("cubes"))
+        rows = rows.withColumn("cubes", F.filter("cubes", lambda c: _to_cube(c, edge) <= F.col("bound") + slack))
+    rows = rows.withColumn("cube", F.explode_outer("cubes")).drop("cubes")
 
     there = spots.select(group, "cube", F.struct(*AXES).alias("there"), "found")
     met = rows.join(there, [group, "cube"], "left")

@@ -9,6 +9,7 @@ from zoneinfo import ZoneInfo
 
 import pytest
 
+from isobar.operators.nearest import nearest_in_group
 from isobar.plans.places import NEAREST_READINGS_SQL, fill_from_nearest, nearest_place_readings, with_last_reading
 from tests.oracle import assert_same
 
@@ -66,5 +67,26 @@ def test_nearest_place_with_a_reading(spark):
     assert all(x.distance_km == pytest.approx(want[x.city, x.timestamp_hora][2], abs=1e-6) for x in got)
 
 
+def test_search_carries_no_points_along(spark):
+    r = random.Random(3)
+    spots = lambda n: [("h", round(40 + r.random(), 4), round(-4 + r.random(), 4), f"p{i}", 1.5) for i in range(n)]
+    points = spark.createDataFrame(spots(4_000), "hour string, lat double, lon double, city string, t double")
+
+    def shuffled(plan) -> int:
+        own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(shuffled(plan.children().apply(i)) for i in range(plan.children().size()))
+
+    def search(n: int) -> int:
+        found = nearest_in_group(spark.createDataFrame(spots(n), points.schema).select("hour", "lat", "lon"), points, "hour", "city", "t")
+        assert len(found.collect()) == n
+        return shuffled(found._jdf.queryExecution().executedPlan())
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert (search(300) - search(100)) / 200 < 3_000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
 def test_nearest_readings_of_a_tables_folder(spark, any_root):
     assert_same(nearest_place_readings(spark, any_root), any_root, NEAREST_READINGS_SQL)
