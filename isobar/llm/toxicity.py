@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from isobar.llm.text import ALPHANUMERIC, U64, chunks, mix, words
 
 SLOT_BITS = 20
+# Pairs are told apart within a slot, so 2**43 names are enough; one number then holds both.
+PAIR_BITS = 43
 FEATURES = ["overall", "strongest", "strongest_three"]
 
 
@@ -23,33 +25,25 @@ def _slots(hashed: np.ndarray) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per word slot its uses in ordinary and in toxic texts, and a row for each word pair.
+    """Uses of each word after each preceding word, in ordinary and in toxic texts.
 
-    ``pair`` names a word with the one before it, and is NULL in the rows with uses. Pairs
-    come once per chunk of text; whoever adds up the rows has to drop further copies.
+    ``name`` stands for the two words and ends in the slot of the second. Names come once per
+    chunk of text; whoever adds up the rows has to bring those of one name together.
     """
-    totals = np.zeros((2, 1 << SLOT_BITS), np.int64)
-    schema = pa.schema([(name, pa.int64()) for name in ("slot", "pair", "ordinary", "toxic")])
+    schema = pa.schema([(name, pa.int64()) for name in ("name", "ordinary", "toxic")])
     for batch in batches:
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(np.int64)
         for chunk in chunks(batch.column("text")):
             _, _, rows, hashed = words(chunk, ALPHANUMERIC)
             if not len(hashed):
                 continue
-            slot, label = _slots(hashed), np.repeat(toxic[chunk.first : chunk.last], np.diff(rows))
-            for c in (0, 1):
-                totals[c] += np.bincount(slot[label == c], minlength=1 << SLOT_BITS)
             before = np.concatenate([[U64(0)], hashed[:-1]])
             before[rows[:-1][np.diff(rows) > 0]] = 0
-            pair, one = np.unique(mix(before + mix(hashed + U64(1))), return_index=True)
-            none = pa.array(np.zeros(len(pair), np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(slot[one]), pa.array(pair.view(np.int64)), none, none], schema=schema)
-    used = np.flatnonzero(totals.any(axis=0))
-    for start in range(0, len(used), 100_000):
-        part = used[start : start + 100_000]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(part), pa.nulls(len(part), pa.int64()), *(pa.array(t[part]) for t in totals)], schema=schema
-        )
+            pair = mix(before + mix(hashed + U64(1))) >> U64(64 - PAIR_BITS)
+            name, which = np.unique((pair << U64(SLOT_BITS)).astype(np.int64) | _slots(hashed), return_inverse=True)
+            label = np.repeat(toxic[chunk.first : chunk.last], np.diff(rows))
+            uses = [np.bincount(which[label == c], minlength=len(name)) for c in (0, 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (name, *uses)], schema=schema)
 
 
 def count_words(marked: DataFrame) -> np.ndarray:
@@ -57,9 +51,10 @@ def count_words(marked: DataFrame) -> np.ndarray:
 
     ``marked`` has ``text`` and ``toxic``. A preceding word counts once over all texts.
     """
-    rows = marked.select("text", "toxic").mapInArrow(_count, "slot bigint, pair bigint, ordinary bigint, toxic bigint")
+    rows = marked.select("text", "toxic").mapInArrow(_count, "name bigint, ordinary bigint, toxic bigint")
     uses = [F.sum(c).alias(c) for c in ("ordinary", "toxic")]
-    table = rows.groupBy("slot", "pair").agg(*uses).groupBy("slot").agg(*uses, F.count("pair").alias("contexts")).toArrow()
+    slot = F.col("name").bitwiseAND(F.lit((1 << SLOT_BITS) - 1)).alias("slot")
+    table = rows.groupBy("name").agg(*uses).groupBy(slot).agg(*uses, F.count(F.lit(1)).alias("contexts")).toArrow()
     dense = np.zeros((3, 1 << SLOT_BITS), np.int64)
     for row, name in zip(dense, ("ordinary", "toxic", "contexts")):
         row[table["slot"].to_numpy()] = table[name].to_numpy()
