@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from isobar.llm import collocations
@@ -53,3 +54,18 @@ def test_full_and_sparse_tiles_count_alike(ids):
     places, counts = collocations.count_pairs(limit(left), limit(right), names)
     want = dict(zip(*np.unique(names, return_counts=True)))
     assert dict(zip(names[places], counts)) == want and len(places) == len(want)
+
+
+@pytest.mark.parametrize("held", [collocations.HELD, 1 << 16])
+def test_tasks_shuffle_few_bytes_per_name(monkeypatch, held):
+    monkeypatch.setattr(collocations, "HELD", held)
+    uses = [1 + i % 3 for i in range(100_000)] + [127, 128, 1_000]
+    texts = [" ".join(f"w{i}" for i, n in enumerate(uses) for _ in range(n))] * 2
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 2, "text": texts})
+    packed = pa.Table.from_batches(collocations._count(iter([batch]), 1, []))
+    got = Counter()
+    for row in packed.to_pylist():
+        for high, low, f in zip(row["high"], row["low"], row["f"], strict=True):
+            got[row["part"], high, low] += f
+    assert sorted(got.values()) == sorted(2 * n for n in uses)
+    assert packed.nbytes < 6 * sum(map(len, packed["f"].to_pylist()))
